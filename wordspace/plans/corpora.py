@@ -94,10 +94,10 @@ def training_corpus(spark: SparkSession, tables_dir: str, domain: str = DEFAULT_
 
 def crawl_training_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           domain: str = DEFAULT_DOMAIN) -> DataFrame:
-    """Build the combined training text table; written to ``out_dir`` when given."""
+    """Build the combined training text table and write it to ``out_dir``."""
+    from wordspace.session import new_work_dir
+    out_dir = out_dir or new_work_dir(spark, "training-corpus")
     docs = training_corpus(spark, tables_dir, domain)
-    if out_dir is None:
-        return docs
     docs.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
