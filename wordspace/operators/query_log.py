@@ -98,7 +98,16 @@ def compose(term_vecs: DataFrame, key: str) -> DataFrame:
     return grouped.select(key, qvec.alias("qvec"), "n_terms")
 
 
-def expression_status(exprs: DataFrame, served: DataFrame) -> tuple[DataFrame, DataFrame]:
+def expression_table(exprs: DataFrame, served: DataFrame) -> DataFrame:
+    """Everything known per distinct expression: ``expr, status, message,
+    n_terms, missing_word, qvec, words`` (``qvec`` and ``words`` set for
+    expressions whose words are all served)."""
+    status, _ = expression_status(exprs, served, keep_vectors=True)
+    return status
+
+
+def expression_status(exprs: DataFrame, served: DataFrame,
+                      keep_vectors: bool = False) -> tuple[DataFrame, DataFrame]:
     """Status per distinct expression, and the composed vectors of ok ones.
 
     Returns ``(status, composed)``: ``status`` has ``expr, status, message,
@@ -127,7 +136,7 @@ def expression_status(exprs: DataFrame, served: DataFrame) -> tuple[DataFrame, D
         F.when(~F.col("empty") & ~F.col("malformed"), F.col("n_terms")).alias("n_terms"),
         F.col("missing").alias("missing_word"), "qvec", "words")
     ok = status.where(F.col("status") == "ok").select("expr", "qvec", "n_terms", "words")
-    return status.drop("qvec", "words"), ok
+    return (status if keep_vectors else status.drop("qvec", "words")), ok
 
 
 def nearest_words(composed: DataFrame, served: DataFrame, n: int = 5,

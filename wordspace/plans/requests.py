@@ -110,22 +110,29 @@ def all_pairs_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_query_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged request in one batch.
 
-    Writes two tables under ``out_dir``: ``status`` (one row per request)
-    and ``neighbors`` (rank 1-5 of every ok request), then returns them
+    Writes under ``out_dir``: ``status`` (one row per request) and
+    ``neighbors`` (rank 1-5 of every ok request), then returns them
     combined: one row per ok request and rank, one row with null rank for any
     other request.  Bad requests become statuses; they never fail the batch.
+    Each stage is stored once (served vectors, distinct requests, the
+    per-expression table, the per-expression answers) so no stage is
+    computed twice and a lost executor costs only its stage.
     """
     out_dir = out_dir or new_work_dir(spark, "answers")
     requests, served = _inputs(spark, tables_dir)
-    req = requests.select("query_id", "expr")
-    status, ok = query_log.expression_status(req, served)
-    best = query_log.nearest_words(ok, served, 5, "single")
-    status_rows = _by_expr(req, status).select("query_id", "status", "message", "n_terms")
-    status_rows.write.mode("overwrite").parquet(f"{out_dir}/status")
-    neighbor_rows = req.join(best, "expr").select("query_id", "rank", "word", "similarity")
-    neighbor_rows.write.mode("overwrite").parquet(f"{out_dir}/neighbors")
-    st = spark.read.parquet(f"{out_dir}/status")
-    nb = spark.read.parquet(f"{out_dir}/neighbors")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    served = stored(served.select("word", "vector"), "served")
+    req = stored(requests.select("query_id", "expr"), "requests")
+    exprs = stored(query_log.expression_table(req, served), "expressions")
+    ok = exprs.where(F.col("status") == "ok").select("expr", "qvec", "n_terms", "words")
+    best = stored(query_log.nearest_words(ok, served, 5, "single"), "expression_neighbors")
+    status_rows = _by_expr(req, exprs.select("expr", "status", "message", "n_terms"))
+    st = stored(status_rows.select("query_id", "status", "message", "n_terms"), "status")
+    nb = stored(req.join(best, "expr").select("query_id", "rank", "word", "similarity"), "neighbors")
     answered = st.where(F.col("status") == "ok").join(nb, "query_id")
     others = st.where(F.col("status") != "ok").select(
         "query_id", "status", "message", F.lit(None).cast("int").alias("rank"),
