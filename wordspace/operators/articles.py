@@ -44,14 +44,18 @@ def article_text(articles: DataFrame) -> DataFrame:
 def article_count(revisions: DataFrame) -> DataFrame:
     """Rows, distinct revisions, distinct pages, current articles and the
     redirects among them, as one row."""
-    totals = revisions.agg(F.count("*").alias("n_rows"),
-                           F.countDistinct("revision_id").alias("n_revisions"))
+    names = ["n_rows", "n_revisions", "n_pages", "n_articles", "n_redirects"]
+    content = has_content(F.col("markup"))
+    totals = revisions.agg(F.count("*").alias("n_rows"), F.countDistinct("revision_id").alias("n_revisions"))
     current = current_revisions(revisions).agg(
-        F.count("*").alias("n_pages"),
-        F.count_if(has_content(F.col("markup"))).alias("n_articles"),
-        F.count_if(has_content(F.col("markup")) & F.col("redirect_title").isNotNull()).alias("n_redirects"))
-    return totals.crossJoin(current).select(
-        "n_rows", "n_revisions", "n_pages", "n_articles", "n_redirects")
+        F.count("*").alias("n_pages"), F.count_if(content).alias("n_articles"),
+        F.count_if(content & F.col("redirect_title").isNotNull()).alias("n_redirects"))
+
+    def widen(df):
+        return df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast("bigint").alias(n) for n in names])
+
+    # Two one-row aggregates side by side, without a join.
+    return widen(totals).unionByName(widen(current)).agg(*[F.max(n).alias(n) for n in names])
 
 
 def article_store_rows(revisions: DataFrame) -> DataFrame:

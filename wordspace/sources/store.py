@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (callers pass only such folders)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (``_SUCCESS`` exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
