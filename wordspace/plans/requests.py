@@ -235,3 +235,14 @@ def top_k_neighbors(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFra
     return similarity.top_k(q, c, n).select(
         F.col("_q").alias("probe_id"), F.col("rank").cast("int"), F.col("_c").alias("word"),
         F.round("score", 6).alias("similarity"))
+
+
+def analogy_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analogy accuracy per probe category: probes, answerable probes,
+    correct answers and their share among the answerable ones."""
+    scored = evaluate_analogies(spark, tables_dir)
+    return scored.groupBy("category").agg(
+        F.count("*").alias("n_probes"),
+        F.count_if(F.col("status") == "ok").alias("n_answered"),
+        F.count_if(F.col("correct")).alias("n_correct")).withColumn(
+        "accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_answered").cast("double")))

@@ -68,3 +68,13 @@ def load_or_compute(spark: SparkSession, tables_dir: str, cache_dir: str | None
     store.load_or_compute(served, params, cache_dir, norms)
     result, reused = store.load_or_compute(served, params, cache_dir, norms)
     return result.withColumn("reused", F.lit(reused))
+
+
+def vector_export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported vector rows per UTC day: how many are valid and how many fail
+    each check, to catch a broken export before it is published."""
+    from wordspace.functions.times import utc_date
+    marked = V.with_reason(read_table(spark, tables_dir, "word_vectors"))
+    counts = [F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in V.REASONS]
+    return marked.groupBy(utc_date(F.col("exported_at")).alias("day")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("reason").isNull()).alias("n_valid"), *counts)
