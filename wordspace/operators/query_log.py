@@ -77,25 +77,34 @@ def term_vectors(terms: DataFrame, served: DataFrame) -> DataFrame:
         *[c for c in terms.columns], "vector")
 
 
-def compose(term_vecs: DataFrame, key: str) -> DataFrame:
-    """Sum of positive vectors minus sum of negative ones, in double.
-
-    Grouping is by ``key`` (an expression or a request), so a group holds the
-    terms of one expression only.  Returns ``key, qvec, n_terms``.
-    """
-    terms = F.sort_array(F.collect_list(F.struct(
+def _signed_terms(v: str = "vector") -> Column:
+    """Terms of a group as a sorted array: positives by pos, then negatives."""
+    return F.sort_array(F.collect_list(F.struct(
         (-F.col("sign")).alias("o"), F.col("pos"), F.col("sign"),
-        F.col("vector").cast("array<double>").alias("v"))))
-    grouped = term_vecs.groupBy(key).agg(terms.alias("t"), F.count("*").cast("int").alias("n_terms"))
-    dim = F.size(F.col("t")[0]["v"])
+        F.col(v).cast("array<double>").alias("v"))))
+
+
+def _fold(t: Column) -> Column:
+    """Sum of positive vectors minus sum of negative ones, in double."""
+    dim = F.size(t[0]["v"])
     zeros = F.array_repeat(F.lit(0.0).cast("double"), dim)
 
     def signed_sum(sign: int) -> Column:
-        part = F.filter("t", lambda x: x["sign"] == sign)
+        part = F.filter(t, lambda x: x["sign"] == sign)
         return F.aggregate(part, zeros, lambda acc, x: F.zip_with(acc, x["v"], lambda a, b: a + b))
 
-    qvec = F.zip_with(signed_sum(1), signed_sum(-1), lambda a, b: a - b)
-    return grouped.select(key, qvec.alias("qvec"), "n_terms")
+    return F.zip_with(signed_sum(1), signed_sum(-1), lambda a, b: a - b)
+
+
+def compose(term_vecs: DataFrame, key: str) -> DataFrame:
+    """Sum of positive vectors minus sum of negative ones, in double.
+
+    Grouping is by ``key`` (an expression or a request), so a group holds the
+    terms of one expression only.  Returns ``key, qvec, n_terms``.
+    """
+    grouped = term_vecs.groupBy(key).agg(_signed_terms().alias("t"),
+                                         F.count("*").cast("int").alias("n_terms"))
+    return grouped.select(key, _fold(F.col("t")).alias("qvec"), "n_terms")
 
 
 def expression_table(exprs: DataFrame, served: DataFrame) -> DataFrame:
@@ -117,15 +126,18 @@ def expression_status(exprs: DataFrame, served: DataFrame,
     """
     parsed = parse_expressions(exprs.select("expr").distinct())
     terms = expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
-    missing = missing_words(terms, served, "expr").withColumnRenamed("word", "missing")
-    n_terms = terms.groupBy("expr").agg(F.count("*").cast("int").alias("n_terms"),
-                                        F.collect_set("word").alias("words"))
-    composed = compose(term_vectors(terms, served).join(missing, "expr", "left_anti"), "expr")
-    composed = composed.withColumn("zero", ~nonzero(F.col("qvec")))
-    status = (parsed.select("expr", "empty", "malformed")
-              .join(missing, "expr", "left")
-              .join(composed.select("expr", "zero", "qvec"), "expr", "left")
-              .join(n_terms, "expr", "left"))
+    # One lookup of every term and one grouping per expression give the
+    # first unknown word, the term count and, when all words are known, the
+    # composed vector.
+    looked_up = terms.join(served.select("word", "vector"), "word", "left")
+    unknown_first = F.min_by("word", F.when(F.col("vector").isNull(), F.struct(-F.col("sign"), F.col("pos"))))
+    per = looked_up.groupBy("expr").agg(
+        F.count("*").cast("int").alias("n_terms"), F.collect_set("word").alias("words"),
+        unknown_first.alias("missing"), _signed_terms().alias("t"))
+    per = per.select("expr", "n_terms", "words", "missing",
+                     F.when(F.col("missing").isNull(), _fold(F.col("t"))).alias("qvec"))
+    per = per.withColumn("zero", ~nonzero(F.col("qvec")))
+    status = parsed.select("expr", "empty", "malformed").join(per, "expr", "left")
     st = (F.when(F.col("empty"), "empty").when(F.col("malformed"), "malformed")
           .when(F.col("missing").isNotNull(), "oov").when(F.col("zero"), "zero_vector")
           .otherwise("ok"))
