@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per block on each side; a cell holds at most this many rows of each.
-ROWS_PER_BLOCK = 4096
+# Largest number of rows per block on each side (a cell holds at most this
+# many rows of each; scores are computed CHUNK_ROWS query rows at a time).
+ROWS_PER_BLOCK = 16384
 # Query rows scored together inside a cell (bounds the score matrix).
 CHUNK_ROWS = 512
 
@@ -31,11 +32,23 @@ COSINE = "cosine"
 DIST2 = "dist2"
 
 
-def _block_counts(n_q: int, n_c: int, rows_per_block: int, parallelism: int) -> tuple[int, int]:
-    bq = max(1, math.ceil(n_q / rows_per_block))
-    bc = max(1, math.ceil(n_c / rows_per_block))
-    if bq * bc < parallelism:
-        bq = max(1, min(n_q, math.ceil(parallelism / bc)))
+def _block_counts(n_q: int, n_c: int, rows_per_block: int, parallelism: int,
+                  k: int | None = None) -> tuple[int, int]:
+    """Blocks per side.
+
+    About one cell per core.  Among splits with that many cells, the one
+    that moves the fewest bytes: every candidate block copies each query row
+    once and returns up to ``k`` local results for it, every query block
+    copies each candidate row once, so ``Bq / Bc`` follows
+    ``n_q (1 + k / 20) / n_c`` (vectors of ~100 doubles against ~40-byte
+    result rows).  No block exceeds ``rows_per_block`` rows.
+    """
+    n_q, n_c = max(1, n_q), max(1, n_c)
+    cells = max(1, parallelism)
+    weight = 1.0 + (k if k is not None else n_c) / 20.0
+    bq = int(round(math.sqrt(cells * n_q * weight / n_c)))
+    bq = max(math.ceil(n_q / rows_per_block), min(n_q, max(1, bq)))
+    bc = max(math.ceil(n_c / rows_per_block), min(n_c, max(1, int(round(cells / bq)))))
     return bq, bc
 
 
@@ -132,7 +145,7 @@ def blocked_scores(queries: DataFrame, candidates: DataFrame, k: int | None,
         T.StructField("score", T.DoubleType())])
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], out_schema)
-    bq, bc = _block_counts(n_q, n_c, rows_per_block, spark.sparkContext.defaultParallelism)
+    bq, bc = _block_counts(n_q, n_c, rows_per_block, spark.sparkContext.defaultParallelism, k)
     qcols = ["_q", "_qv"] + (["_x"] if "_x" in queries.columns else [])
     q = (queries.select(*qcols)
          .withColumn("_qb", F.pmod(F.xxhash64("_q"), F.lit(bq)).cast("int"))
