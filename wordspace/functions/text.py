@@ -22,7 +22,7 @@ _WS = "\\p{IsWhite_Space}"
 
 
 def split_text(text: Column) -> Column:
-    """Split at every single space and line feed, as the trainer did.
+    """Split at every single space and line feed, as the training tokenizer does.
 
     Leading and inner empty pieces stay, trailing ones go.  Text made only of
     spaces and line feeds gives ``[]`` when it holds a space and ``['']``
@@ -49,7 +49,7 @@ def tokenize(text: Column) -> Column:
 
 
 def tokenize_keep_empty(text: Column) -> Column:
-    """The trainer's exact tokens, keeping the empty strings it produced.
+    """The training tokenizer's exact pieces, keeping its empty strings.
 
     Each piece of :func:`split_text` of the lower-cased text is stripped of
     leading and trailing characters outside 'a'-'z'; empty results stay in

@@ -1,7 +1,7 @@
 """Similarity requests as tables: parse, check, compose, rank, report.
 
 A request expression such as ``king - man + woman`` is parsed with the
-project's rule: the first word of every ``+`` piece is positive, the first
+service's rule: the first word of every ``+`` piece is positive, the first
 word of every ``-`` piece but the first is negative; a piece without a word
 makes the request malformed.  All later steps work per distinct expression,
 so a popular request is parsed, composed and ranked once however often it
@@ -156,7 +156,7 @@ def nearest_words(composed: DataFrame, served: DataFrame, n: int = 5,
     """Top ``n`` served words by cosine for every composed expression.
 
     ``exclude="single"`` drops the word of one-term expressions (the
-    project's rule); ``"all"`` drops every word named in the expression.
+    service's rule); ``"all"`` drops every word named in the expression.
     Candidates with zero vectors are never scored.  Returns ``expr, rank,
     word, similarity``.
     """

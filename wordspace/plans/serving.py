@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspace.operators import vectors as V
-from wordspace.session import new_work_dir
+from wordspace.session import cut_lineage, new_work_dir
 from wordspace.sources import store, vectors_csv
 from wordspace.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def publish_batch(spark: SparkSession, exports: DataFrame, store_dir: str) -> Da
     greatest ``vec_id`` winning.  Returns the new served table.
     """
     marked = V.with_reason(exports.select("vec_id", "word", "vector", "exported_at"))
-    marked = marked.checkpoint(eager=True)
+    marked = cut_lineage(marked)
     quarantine = store.VersionedTable(spark, f"{store_dir}/quarantine")
     bad = marked.where(F.col("reason").isNotNull()).select("vec_id", "word", "reason")
     quarantine.commit(store.merge_latest(quarantine.current(), bad, "vec_id", ["reason"]))

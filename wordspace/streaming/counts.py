@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordspace.session import cut_lineage
 from wordspace.streaming.common import batch_path, read_batches, run_available
 
 KEPT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -31,8 +32,8 @@ def prior_maximum(rows: DataFrame, carried) -> DataFrame:
     spark = rows.sparkSession
     per_ts = rows.groupBy("logged_at").agg(F.max("asked_at").alias("m"))
     parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (per_ts.repartitionByRange(parts, "logged_at")
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    ranged = cut_lineage(per_ts.repartitionByRange(parts, "logged_at")
+                         .withColumn("_pid", F.spark_partition_id()))
     maxima = sorted((r["_pid"], r["mx"]) for r in
                     ranged.groupBy("_pid").agg(F.max("m").alias("mx")).collect())
     before, running = {}, carried
@@ -63,7 +64,7 @@ def start_count_stream(requests: DataFrame, sink: str, checkpoint: str, lateness
         marked = rows.join(prior.select("logged_at", "prior"), "logged_at").withColumn(
             "late", F.coalesce(F.col("asked_at") < F.col("prior") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"),
                                F.lit(False)))
-        marked = marked.checkpoint(eager=True)
+        marked = cut_lineage(marked)
         (marked.where(~F.col("late"))
          .select(F.window("asked_at", window).start.alias("window_start"), "query_id", "session_id", "asked_at")
          .write.mode("overwrite").parquet(batch_path(kept_root, batch_id)))
