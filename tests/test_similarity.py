@@ -54,3 +54,20 @@ def test_cosine_blocks_match_brute_force(spark):
 
 def test_distance_blocks_match_brute_force(spark):
     run(spark, similarity.DIST2)
+
+
+def test_self_search_with_duplicates_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pts = rng.integers(-1, 2, size=(80, 3)).astype(float)   # many identical points
+    keys = [f"p{i:02d}" for i in range(len(pts))]
+    q = spark.createDataFrame([(keys[i], pts[i].tolist(), [keys[i]]) for i in range(len(pts))],
+                              "_q string, _qv array<double>, _x array<string>")
+    c = spark.createDataFrame([(keys[i], pts[i].tolist()) for i in range(len(pts))], "_c string, _cv array<double>")
+    for metric in (similarity.DIST2, similarity.COSINE):
+        got = {}
+        for r in similarity.top_k(q, c, 9, metric, rows_per_block=16).collect():
+            got.setdefault(r["_q"], []).append((r["rank"], r["_c"], r["score"]))
+        want = brute(pts, pts, keys, 9, metric, {i: [keys[i]] for i in range(len(pts))})
+        for i, key in enumerate(keys):
+            assert [(c_, round(s, 9)) for _, c_, s in sorted(got.get(key, []))] == \
+                   [(c_, round(s, 9)) for c_, s in want[i]]

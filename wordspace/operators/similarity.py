@@ -73,6 +73,38 @@ def _select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(keep)
 
 
+def _exact_dist2_candidates(qv: np.ndarray, cand: np.ndarray, csq: np.ndarray,
+                            k: int | None) -> np.ndarray:
+    """Negated exact squared distances, exact wherever they can matter.
+
+    ``|q|^2 + |c|^2 - 2 q.c`` (one matrix product) locates each row's k-th
+    smallest distance; its rounding error is far below ``1e-9 (|q|^2 +
+    max |c|^2)``, so every pair within that margin of the k-th value is
+    recomputed from explicit differences and all other pairs lie surely
+    outside the top k.  With ``k=None`` every pair is computed exactly.
+    """
+    m, n = len(qv), len(cand)
+    if k is None or n <= k:
+        out = np.empty((m, n))
+        step = max(1, 4_000_000 // max(1, cand.size))
+        for i in range(0, m, step):
+            diff = qv[i:i + step, None, :] - cand[None, :, :]
+            out[i:i + step] = (diff * diff).sum(axis=2)
+        return -out
+    qsq = (qv * qv).sum(axis=1)
+    approx = qsq[:, None] + csq[None, :] - 2.0 * (qv @ cand.T)
+    kth = np.partition(approx, k - 1, axis=1)[:, k - 1]
+    margin = 1e-9 * (qsq + csq.max()) + 1e-300
+    rows, cols = np.nonzero(approx <= (kth + margin)[:, None])
+    exact = np.empty(len(rows))
+    for i in range(0, len(rows), 65536):
+        d = qv[rows[i:i + 65536]] - cand[cols[i:i + 65536]]
+        exact[i:i + 65536] = (d * d).sum(axis=1)
+    out = np.full((m, n), -np.inf)
+    out[rows, cols] = -exact
+    return out
+
+
 def _cell_function(k: int | None, metric: str, key_type: str):
     """The pandas function run on one (query block, candidate block) cell."""
 
@@ -88,6 +120,8 @@ def _cell_function(k: int | None, metric: str, key_type: str):
         col_of = {key: i for i, key in enumerate(ckeys)}
         if metric == COSINE:
             cnorm = np.sqrt((cand * cand).sum(axis=1))
+        else:
+            csq = (cand * cand).sum(axis=1)
         outs = []
         for start in range(0, len(q), CHUNK_ROWS):
             part = q.iloc[start:start + CHUNK_ROWS]
@@ -97,14 +131,7 @@ def _cell_function(k: int | None, metric: str, key_type: str):
                 with np.errstate(divide="ignore", invalid="ignore"):
                     s = (qv @ cand.T) / (qnorm[:, None] * cnorm[None, :])
                 s = np.round(s, 6)
-            else:
-                s = np.empty((len(qv), len(cand)))
-                step = max(1, 4_000_000 // max(1, cand.size))
-                for i in range(0, len(qv), step):
-                    diff = qv[i:i + step, None, :] - cand[None, :, :]
-                    s[i:i + step] = (diff * diff).sum(axis=2)
-                s = -s
-            s[~np.isfinite(s)] = -np.inf
+            excluded = []
             if "_x" in part.columns:
                 for r, excl in enumerate(part["_x"].to_numpy()):
                     if excl is None:
@@ -112,7 +139,15 @@ def _cell_function(k: int | None, metric: str, key_type: str):
                     for key in excl:
                         j = col_of.get(key)
                         if j is not None:
-                            s[r, j] = -np.inf
+                            excluded.append((r, j))
+            if metric != COSINE:
+                # Excluded pairs may take places in the preselection: widen it.
+                per_row = np.bincount([r for r, _ in excluded], minlength=len(qv)) if excluded else [0]
+                extra = int(np.max(per_row))
+                s = _exact_dist2_candidates(qv, cand, csq, None if k is None else k + extra)
+            s[~np.isfinite(s)] = -np.inf
+            for r, j in excluded:
+                s[r, j] = -np.inf
             if k is None:
                 rows, cols = np.nonzero(s > -np.inf)
             else:
