@@ -12,7 +12,6 @@ from wordspace.operators.crawl import captures
 from wordspace.sources.store import VersionedTable
 from wordspace.sources.tables import read_table
 from wordspace.streaming import counts, crawl, upserts
-from wordspace.streaming.common import read_batches
 
 
 def feed(spark, parts, schema, start):
