@@ -22,7 +22,7 @@ def approx_synonyms(spark: SparkSession, tables_dir: str, n: int = 5, n_probe: i
 
 
 def approx_knn_graph(spark: SparkSession, tables_dir: str, perplexity: float = tsne.PERPLEXITY,
-                     n_probe: int = 12) -> DataFrame:
+                     n_probe: int = 16) -> DataFrame:
     """Approximate t-SNE neighbour graph with exact distances."""
     points = served_vectors(read_table(spark, tables_dir, "word_vectors"))
     k = tsne.neighbours_k(points.count(), perplexity)
@@ -43,5 +43,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, tables_dir: str,
                           min_count: int = corpus.MIN_COUNT) -> DataFrame:
     """Words of the training corpus seen at least ``min_count`` times, estimated."""
-    toks = corpus.tokenized(training_corpus(spark, tables_dir), ["origin", "doc_id"])
+    # The sketch pass and the estimate pass both read the tokens: keep them
+    # instead of tokenizing twice (lost blocks are recomputed from lineage).
+    toks = corpus.tokenized(training_corpus(spark, tables_dir), ["origin", "doc_id"]).persist()
     return approx.frequent_words(toks, min_count)
