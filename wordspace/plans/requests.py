@@ -246,3 +246,21 @@ def analogy_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "ok").alias("n_answered"),
         F.count_if(F.col("correct")).alias("n_correct")).withColumn(
         "accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_answered").cast("double")))
+
+
+def request_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: parsed requests, their terms, the terms whose word is
+    served, and that share, to judge whether the vocabulary covers what
+    users ask."""
+    requests, served = _inputs(spark, tables_dir)
+    req = requests.select("expr", utc_date(F.col("asked_at")).alias("day"))
+    per_expr = req.groupBy("day", "expr").agg(F.count("*").alias("n"))
+    parsed = query_log.parse_expressions(per_expr.select("expr").distinct()).where(F.col("positive").isNotNull())
+    terms = query_log.expression_terms(parsed, "expr")
+    known = terms.join(served.select("word", F.lit(1).alias("known")), "word", "left")
+    per_term = known.groupBy("expr").agg(F.count("*").alias("t"), F.count("known").alias("k"))
+    joined = per_expr.join(per_term, "expr")
+    return joined.groupBy("day").agg(
+        F.sum("n").alias("n_requests"), F.sum(F.col("n") * F.col("t")).alias("n_terms"),
+        F.sum(F.col("n") * F.col("k")).alias("n_known_terms")).withColumn(
+        "coverage", F.col("n_known_terms").cast("double") / F.col("n_terms").cast("double"))
