@@ -45,3 +45,18 @@ def test_load_or_compute(spark):
     assert (hit1, hit2, hit3, hit4) == (False, True, False, False)
     assert sorted(r[0] for r in r2.collect()) == list(range(0, 20, 2))
     assert len(calls) == 3
+
+
+def test_unfinished_version_is_ignored(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    table = store.VersionedTable(spark, root)
+    table.commit(spark.createDataFrame([(1, "a")], "k long, v string"))
+    # A writer stopped half-way leaves a version folder without its marker.
+    spark.createDataFrame([(9, "partial")], "k long, v string").write.parquet(f"{root}/v=2")
+    import os
+    os.remove(f"{root}/v=2/_SUCCESS")
+    assert table.versions() == [1]
+    assert [tuple(r) for r in table.current().collect()] == [(1, "a")]
+    merged = store.merge_latest(table.current(), spark.createDataFrame([(1, "b")], "k long, v string"), "k", ["v"])
+    assert [tuple(r) for r in table.commit(merged).collect()] == [(1, "b")]
+    assert table.versions() == [1, 2]
