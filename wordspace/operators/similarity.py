@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,6 +172,10 @@ def blocked_scores(queries: DataFrame, candidates: DataFrame, k: int | None,
     returned.
     """
     spark = queries.sparkSession
+    # Both inputs are read twice (sizes, then the cells): keep them rather
+    # than recompute their upstream plans.
+    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     n_q = queries.count()
     n_c = candidates.count()
     key_type = queries.schema["_q"].dataType.simpleString()
