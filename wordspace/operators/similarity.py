@@ -18,7 +18,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,13 +168,10 @@ def blocked_scores(queries: DataFrame, candidates: DataFrame, k: int | None,
     (candidate keys to exclude).  ``candidates``: ``_c`` (string key),
     ``_cv`` (vector).  Returns ``(_q, _c, score)``: cosine rounded to 6
     places, or the squared Euclidean distance.  With ``k=None`` every pair is
-    returned.
+    returned.  Both inputs are read twice (their sizes, then the cells), so
+    pass stored or cached tables when their plans are expensive.
     """
     spark = queries.sparkSession
-    # Both inputs are read twice (sizes, then the cells): keep them rather
-    # than recompute their upstream plans.
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     n_q = queries.count()
     n_c = candidates.count()
     key_type = queries.schema["_q"].dataType.simpleString()

@@ -69,7 +69,9 @@ def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _answers(spark: SparkSession, tables_dir: str, exclude: str) -> DataFrame:
     requests, served = _inputs(spark, tables_dir)
     _, ok = query_log.expression_status(requests, served)
-    return query_log.nearest_words(ok, served, 5, exclude)
+    # The search reads its inputs twice; keep them instead of re-running
+    # the parse-lookup-compose plan.
+    return query_log.nearest_words(ok.persist(), served.persist(), 5, exclude)
 
 
 def analogies(spark: SparkSession, tables_dir: str) -> DataFrame:
