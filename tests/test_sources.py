@@ -81,3 +81,34 @@ def test_wiki_dump(spark):
     assert rows[3].markup == "  #REDIRECT [[King]] <x>\n" and rows[3].redirect_title == "King"
     assert rows[3].title == "Kings & queens"
     assert str(rows[1].revision_ts) == "2014-09-03 10:00:00"
+
+
+def test_crawl_index_ingest(spark):
+    import json
+
+    from wordspace.plans.corpora import ingest_crawl_index
+    rows = [  # made-up index records
+        {"capture_id": 1, "url": "https://EN.Example.org.:443/a", "capture_ts": "20260214083135", "status": "200",
+         "mime": "application/xhtml+xml", "filename": "f1", "length": 5, "offset": 0, "urlkey": "k"},
+        {"capture_id": 1, "url": "https://EN.Example.org.:443/a", "capture_ts": "20260214083135", "status": "200",
+         "mime": "application/xhtml+xml", "filename": "f1", "length": 5, "offset": 0, "urlkey": "k"},
+        {"capture_id": 2, "url": "http://[bad/x", "capture_ts": "20260214083135", "status": "404", "mime": "text/html",
+         "filename": "f2", "length": 1, "offset": 1, "urlkey": "k"},
+        {"capture_id": 3, "url": "http://ok.test/", "capture_ts": "2026021", "status": "-", "mime": "unk",
+         "filename": "f3", "length": 1, "offset": 1, "urlkey": "k"},
+        {"capture_id": 4, "url": "http://ok.test/", "capture_ts": "20260230120000", "status": "-", "mime": "unk",
+         "filename": "f3", "length": 1, "offset": 1, "urlkey": "k"},
+        {"capture_id": 5, "url": "http://ok.test/p", "capture_ts": "20260201000000", "status": "-", "mime": None,
+         "filename": "f3", "length": 1, "offset": 2, "urlkey": "k", "languages": "nld,eng"},
+    ]
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(d, "index.jsonl"), "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    out = ingest_crawl_index(spark, d, d + "/out")
+    got = {r.capture_id: r for r in out.collect()}
+    assert sorted(got) == [1, 5]
+    assert got[1].host == "en.example.org" and got[1].is_html and got[1].http_status == 200
+    assert str(got[1].capture_time) == "2026-02-14 08:31:35"
+    assert got[5].http_status is None and got[5].is_html is False and got[5].languages == "nld,eng"
+    bad = {r.capture_id: r.problem for r in spark.read.parquet(d + "/out/quarantine").collect()}
+    assert bad == {2: "bad_host", 3: "bad_capture_ts", 4: "bad_capture_ts"}

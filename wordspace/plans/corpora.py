@@ -113,3 +113,23 @@ def corpus_size_report(spark: SparkSession, tables_dir: str,
     """Documents, tokens, distinct words and surviving words per origin and overall."""
     toks = corpus.tokenized(training_corpus(spark, tables_dir), ["origin", "doc_id"])
     return corpus.corpus_size(toks, ["wiki", "crawl"], min_count)
+
+
+def ingest_crawl_index(spark: SparkSession, index_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load JSON-lines crawl index files into a typed capture table.
+
+    Reads with the declared index schema, writes rows whose host or capture
+    time cannot be parsed to ``out_dir/quarantine`` with their capture_id and
+    reason, and writes one row per distinct capture_id of the other rows to
+    ``out_dir/captures``, which it returns.
+    """
+    from wordspace.session import new_work_dir
+    from wordspace.sources.crawl_index import read_crawl_index
+    out_dir = out_dir or new_work_dir(spark, "captures")
+    parsed = crawl.parse_captures(read_crawl_index(spark, index_path))
+    parsed.where(F.col("problem").isNotNull()).select("capture_id", "url", "problem").write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
+    good = parsed.where(F.col("problem").isNull()).drop("problem")
+    good.dropDuplicates(["capture_id"]).select(*crawl.CAPTURE_COLUMNS).write.mode("overwrite").parquet(
+        f"{out_dir}/captures")
+    return spark.read.parquet(f"{out_dir}/captures")
