@@ -46,11 +46,17 @@ def parse_expressions(exprs: DataFrame) -> DataFrame:
                                            F.slice(neg, 2, F.size(neg) - 1))))
 
 
+def _signed_term_array(positive: str = "positive", negative: str = "negative"):
+    """All terms of a parsed expression as one array of ``(sign, pos, word)``."""
+    def signed(col: str, sign: int):
+        return F.transform(col, lambda w, i: F.struct(F.lit(sign).alias("sign"), i.alias("pos"), w.alias("word")))
+    return F.concat(signed(positive, 1), signed(negative, -1))
+
+
 def expression_terms(parsed: DataFrame, key: str = "expr") -> DataFrame:
-    """One row per term: ``key, sign, pos, word``."""
-    posi = parsed.select(key, F.lit(1).alias("sign"), F.posexplode("positive").alias("pos", "word"))
-    nega = parsed.select(key, F.lit(-1).alias("sign"), F.posexplode("negative").alias("pos", "word"))
-    return posi.unionByName(nega)
+    """One row per term: ``key, sign, pos, word`` (one explode, no union)."""
+    return parsed.select(key, F.explode(_signed_term_array()).alias("t")).select(
+        key, "t.sign", "t.pos", "t.word")
 
 
 def distinct_requests(word_queries: DataFrame) -> DataFrame:
@@ -125,19 +131,27 @@ def expression_status(exprs: DataFrame, served: DataFrame,
     carries ``missing_word``, the first unknown word of an oov expression.
     """
     parsed = parse_expressions(exprs.select("expr").distinct())
-    terms = expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
-    # One lookup of every term and one grouping per expression give the
-    # first unknown word, the term count and, when all words are known, the
+    # One pass: every term (one null row for an expression without terms),
+    # one lookup of its word, one grouping per expression giving the first
+    # unknown word, the term count and, when all words are known, the
     # composed vector.
+    terms = parsed.select("expr", "empty", "malformed",
+                          F.explode_outer(_signed_term_array()).alias("t")).select(
+        "expr", "empty", "malformed", "t.sign", "t.pos", "t.word")
     looked_up = terms.join(served.select("word", "vector"), "word", "left")
-    unknown_first = F.min_by("word", F.when(F.col("vector").isNull(), F.struct(-F.col("sign"), F.col("pos"))))
+    is_term = F.col("word").isNotNull()
+    unknown_first = F.min_by("word", F.when(is_term & F.col("vector").isNull(),
+                                            F.struct(-F.col("sign"), F.col("pos"))))
+    term = F.when(is_term, F.struct((-F.col("sign")).alias("o"), F.col("pos"), F.col("sign"),
+                                    F.col("vector").cast("array<double>").alias("v")))
     per = looked_up.groupBy("expr").agg(
-        F.count("*").cast("int").alias("n_terms"), F.collect_set("word").alias("words"),
-        unknown_first.alias("missing"), _signed_terms().alias("t"))
-    per = per.select("expr", "n_terms", "words", "missing",
-                     F.when(F.col("missing").isNull(), _fold(F.col("t"))).alias("qvec"))
-    per = per.withColumn("zero", ~nonzero(F.col("qvec")))
-    status = parsed.select("expr", "empty", "malformed").join(per, "expr", "left")
+        F.first("empty").alias("empty"), F.first("malformed").alias("malformed"),
+        F.count("word").cast("int").alias("n_terms"), F.collect_set("word").alias("words"),
+        unknown_first.alias("missing"), F.sort_array(F.collect_list(term)).alias("t"))
+    status = per.select("expr", "empty", "malformed", "n_terms", "words", "missing",
+                        F.when(F.col("missing").isNull() & (F.col("n_terms") > 0), _fold(F.col("t")))
+                        .alias("qvec"))
+    status = status.withColumn("zero", ~nonzero(F.col("qvec")))
     st = (F.when(F.col("empty"), "empty").when(F.col("malformed"), "malformed")
           .when(F.col("missing").isNotNull(), "oov").when(F.col("zero"), "zero_vector")
           .otherwise("ok"))

@@ -18,6 +18,12 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return requests, served
 
 
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw request log: distinct expressions need no de-duplication by id
+    first, since repeated rows are copies."""
+    return read_table(spark, tables_dir, "word_queries").select("expr")
+
+
 def _by_expr(requests: DataFrame, per_expr: DataFrame) -> DataFrame:
     """Attach expression-level results to requests (null expressions too)."""
     right = per_expr.withColumnRenamed("expr", "_e")
@@ -32,7 +38,7 @@ def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every request: empty, malformed, oov, zero_vector or ok."""
     requests, served = _inputs(spark, tables_dir)
-    status, _ = query_log.expression_status(requests, served)
+    status, _ = query_log.expression_status(_log(spark, tables_dir), served)
     return _by_expr(requests.select("query_id", "expr"), status).select(
         "query_id", "status", "message", "n_terms")
 
@@ -41,7 +47,7 @@ def missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first unknown word of every request that uses one."""
     requests, served = _inputs(spark, tables_dir)
     req = requests.select("query_id", "expr")
-    parsed = query_log.parse_expressions(req.select("expr").distinct())
+    parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct())
     terms = query_log.expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
     missing = query_log.missing_words(terms, served, "expr")
     return req.join(missing, "expr").select("query_id", "word")
@@ -58,7 +64,7 @@ def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query vector of every request whose words are all served."""
     requests, served = _inputs(spark, tables_dir)
-    parsed = query_log.parse_expressions(requests.select("expr").distinct())
+    parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct())
     terms = query_log.expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
     missing = query_log.missing_words(terms, served, "expr")
     composed = query_log.compose(query_log.term_vectors(terms, served).join(missing, "expr", "left_anti"),
@@ -67,8 +73,8 @@ def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, tables_dir: str, exclude: str) -> DataFrame:
-    requests, served = _inputs(spark, tables_dir)
-    _, ok = query_log.expression_status(requests, served)
+    _, served = _inputs(spark, tables_dir)
+    _, ok = query_log.expression_status(_log(spark, tables_dir), served)
     # The search reads its inputs twice; keep them instead of re-running
     # the parse-lookup-compose plan.
     return query_log.nearest_words(ok.persist(), served.persist(), 5, exclude)
@@ -86,8 +92,8 @@ def analogies_exclude_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five nearest served words of every word asked alone."""
-    requests, served = _inputs(spark, tables_dir)
-    parsed = query_log.parse_expressions(requests.select("expr").distinct())
+    _, served = _inputs(spark, tables_dir)
+    parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct())
     single = parsed.where(F.size("positive") + F.size("negative") == 1).select(
         F.col("positive")[0].alias("word")).distinct()
     live = served.where(nonzero(F.col("vector")))
@@ -145,7 +151,7 @@ def answer_query_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def query_oov_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown words users ask for most, with request and session counts."""
     requests, served = _inputs(spark, tables_dir)
-    status, _ = query_log.expression_status(requests, served)
+    status, _ = query_log.expression_status(_log(spark, tables_dir), served)
     oov = status.where(F.col("status") == "oov").select("expr", F.col("missing_word").alias("word"))
     rows = requests.select("expr", "session_id", "asked_at").join(oov, "expr")
     return rows.groupBy("word").agg(
@@ -160,7 +166,7 @@ def query_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Count per distinct (day, client, expr) first: a popular expression
     # becomes one row per map task before the join with its status.
     per_expr = req.groupBy("day", "client", "expr").agg(F.count("*").alias("n"))
-    status, _ = query_log.expression_status(requests, served)
+    status, _ = query_log.expression_status(_log(spark, tables_dir), served)
     joined = _by_expr(per_expr, status.select("expr", "status"))
     return joined.groupBy("day", "client", "status").agg(F.sum("n").alias("n_queries"))
 
