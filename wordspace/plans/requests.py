@@ -263,7 +263,7 @@ def request_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     requests, served = _inputs(spark, tables_dir)
     req = requests.select("expr", utc_date(F.col("asked_at")).alias("day"))
     per_expr = req.groupBy("day", "expr").agg(F.count("*").alias("n"))
-    parsed = query_log.parse_expressions(per_expr.select("expr").distinct()).where(F.col("positive").isNotNull())
+    parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct()).where(F.col("positive").isNotNull())
     terms = query_log.expression_terms(parsed, "expr")
     known = terms.join(served.select("word", F.lit(1).alias("known")), "word", "left")
     per_term = known.groupBy("expr").agg(F.count("*").alias("t"), F.count("known").alias("k"))
