@@ -13,7 +13,7 @@ from wordspace.sources.tables import read_table
 
 def approx_synonyms(spark: SparkSession, tables_dir: str, n: int = 5, n_probe: int = 8) -> DataFrame:
     """Approximate five nearest neighbours of every served word (exact scores)."""
-    live = served_vectors(read_table(spark, tables_dir, "word_vectors")).where(nonzero(F.col("vector")))
+    live = served_vectors(read_table(spark, tables_dir, "word_vectors")).where(nonzero(F.col("vector"))).persist()
     q = live.select(F.col("word").alias("_q"), F.col("vector").cast("array<double>").alias("_qv"),
                     F.array("word").alias("_x"))
     best = approx.approx_top_k(q, similarity.word_table(live), n, similarity.COSINE, n_probe=n_probe)
@@ -24,7 +24,7 @@ def approx_synonyms(spark: SparkSession, tables_dir: str, n: int = 5, n_probe: i
 def approx_knn_graph(spark: SparkSession, tables_dir: str, perplexity: float = tsne.PERPLEXITY,
                      n_probe: int = 16) -> DataFrame:
     """Approximate t-SNE neighbour graph with exact distances."""
-    points = served_vectors(read_table(spark, tables_dir, "word_vectors"))
+    points = served_vectors(read_table(spark, tables_dir, "word_vectors")).persist()
     k = tsne.neighbours_k(points.count(), perplexity)
     q = points.select(F.col("word").alias("_q"), F.col("vector").cast("array<double>").alias("_qv"),
                       F.array("word").alias("_x"))

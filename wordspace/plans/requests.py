@@ -14,7 +14,8 @@ from wordspace.sources.tables import read_table
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     requests = query_log.distinct_requests(read_table(spark, tables_dir, "word_queries"))
-    served = served_vectors(read_table(spark, tables_dir, "word_vectors"))
+    # The served table is looked up several times per job: compute it once.
+    served = served_vectors(read_table(spark, tables_dir, "word_vectors")).persist()
     return requests, served
 
 
@@ -107,7 +108,7 @@ def synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_pairs_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five nearest neighbours of every served word with a non-zero vector."""
-    live = served_vectors(read_table(spark, tables_dir, "word_vectors")).where(nonzero(F.col("vector")))
+    live = served_vectors(read_table(spark, tables_dir, "word_vectors")).where(nonzero(F.col("vector"))).persist()
     q = live.select(F.col("word").alias("_q"), F.col("vector").cast("array<double>").alias("_qv"),
                     F.array("word").alias("_x"))
     best = similarity.top_k(q, similarity.word_table(live), 5)
@@ -194,13 +195,17 @@ def popular_expressions(spark: SparkSession, tables_dir: str, top: int = 20) ->
 def _probe_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Probes with cleaned words and, when a, b, c are served, q = a - b + c."""
     probes = read_table(spark, tables_dir, "analogy_probes")
-    served = served_vectors(read_table(spark, tables_dir, "word_vectors"))
+    served = served_vectors(read_table(spark, tables_dir, "word_vectors")).persist()
     clean = probes.select("probe_id", "category",
                           *[F.lower(F.trim(F.col(c))).alias(c) for c in ("a", "b", "c", "expected")])
-    vec = served.select("word", F.col("vector").cast("array<double>").alias("v"))
-    joined = clean
-    for c in ("a", "b", "c"):
-        joined = joined.join(vec.withColumnRenamed("word", c).withColumnRenamed("v", f"v_{c}"), c, "left")
+    # One lookup for the three words of every probe.
+    roles = clean.select("probe_id", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("role"), F.col(c).alias("word")) for c in ("a", "b", "c")])).alias("r"))
+    found = (roles.select("probe_id", "r.role", "r.word")
+             .join(served.select("word", F.col("vector").cast("array<double>").alias("v")), "word")
+             .groupBy("probe_id").agg(*[F.first(F.when(F.col("role") == c, F.col("v")), ignorenulls=True)
+                                        .alias(f"v_{c}") for c in ("a", "b", "c")]))
+    joined = clean.join(found, "probe_id", "left")
     q = F.zip_with(F.zip_with("v_a", "v_b", lambda x, y: x - y), "v_c", lambda x, y: x + y)
     served_all = F.col("v_a").isNotNull() & F.col("v_b").isNotNull() & F.col("v_c").isNotNull()
     return joined.withColumn("q", F.when(served_all, q)), served
