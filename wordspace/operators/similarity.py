@@ -201,6 +201,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, metric: str = COSIN
     Ranking is by score (cosine descending, distance ascending), ties by
     candidate key ascending.
     """
+    if k <= 0:
+        spark = queries.sparkSession
+        return spark.createDataFrame([], T.StructType([
+            T.StructField("_q", queries.schema["_q"].dataType), T.StructField("rank", T.IntegerType()),
+            T.StructField("_c", T.StringType()), T.StructField("score", T.DoubleType())]))
     local = blocked_scores(queries, candidates, k, metric, rows_per_block)
     order = F.desc("score") if metric == COSINE else F.asc("score")
     w = Window.partitionBy("_q").orderBy(order, F.asc("_c"))
