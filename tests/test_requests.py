@@ -60,3 +60,39 @@ def test_top_five(spark):
     assert got["man + man"] == [["boy", 1.0], ["man", 1.0], ["king", 0.447214], ["girl", 0.0], ["queen", 0.0]]
     excl = query_log.nearest_words(ok, s, 5, "all").where(F.col("expr") == "King - man + woman").collect()
     assert {r.word for r in excl}.isdisjoint({"king", "man", "woman"})
+
+
+def _python_parse(expr):
+    """The parsing rule in plain Python, for comparison."""
+    import regex
+    if expr is None or expr == "":
+        return "empty", None, None
+    run = regex.compile(r"[\p{L}\p{N}_']+")
+
+    def first_words(pieces):
+        out = []
+        for p in pieces:
+            m = run.search(p)
+            out.append(m.group(0).lower() if m else None)
+        return out
+    pos = first_words(expr.split("+"))
+    neg = first_words(expr.split("-"))
+    if any(w is None for w in pos) or any(w is None for w in neg):
+        return "malformed", None, None
+    return "ok", pos, neg[1:]
+
+
+def test_parse_matches_plain_rule_on_random_expressions(spark):
+    import random
+    rng = random.Random(5)
+    alphabet = list("abcXYZ09_'+- \t") + ["é", "Ü", "+", "-", " "]
+    exprs = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    df = spark.createDataFrame([(i, e) for i, e in enumerate(exprs)], "query_id long, expr string")
+    got = {r.query_id: r for r in query_log.parse_expressions(df).collect()}
+    for i, e in enumerate(exprs):
+        kind, pos, neg = _python_parse(e)
+        r = got[i]
+        assert r.empty == (kind == "empty"), e
+        assert r.malformed == (kind == "malformed"), e
+        if kind == "ok":
+            assert (r.positive, r.negative) == (pos, neg), e
