@@ -51,7 +51,7 @@ def prior_maximum(rows: DataFrame, carried) -> DataFrame:
 
 
 def start_count_stream(requests: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = 3600,
-                       window: str = "10 minutes"):
+                       window: str = "10 minutes", state_partitions: int | None = None):
     """Keep the kept rows and the late-row count of every micro-batch."""
     kept_root, late_root = f"{sink}/kept", f"{sink}/late"
 
@@ -71,7 +71,8 @@ def start_count_stream(requests: DataFrame, sink: str, checkpoint: str, lateness
         marked.agg(F.count_if("late").alias("n_late"), F.max("asked_at").alias("max_asked")).write.mode(
             "overwrite").parquet(batch_path(late_root, batch_id))
 
-    return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(requests.writeStream.foreachBatch(handle), checkpoint, requests.sparkSession,
+                         state_partitions)
 
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -11,7 +11,8 @@ from wordspace.sources.store import VersionedTable, merge_latest
 from wordspace.streaming.common import run_available
 
 
-def start_capture_dedup(index: DataFrame, sink: str, checkpoint: str, tolerance: str = "1 hour"):
+def start_capture_dedup(index: DataFrame, sink: str, checkpoint: str, tolerance: str = "1 hour",
+                        state_partitions: int | None = None):
     """Parse streamed index rows; write captures once per ``capture_id``.
 
     Repeated rows carry the same capture time, so de-duplication keeps state
@@ -25,14 +26,14 @@ def start_capture_dedup(index: DataFrame, sink: str, checkpoint: str, tolerance:
             .select(*CAPTURE_COLUMNS))
     bad = parsed.where(F.col("problem").isNotNull()).select("capture_id", "url", "problem")
     q1 = run_available(good.writeStream.format("parquet").option("path", f"{sink}/captures"),
-                       f"{checkpoint}/captures")
+                       f"{checkpoint}/captures", index.sparkSession, state_partitions)
     q2 = run_available(bad.writeStream.format("parquet").option("path", f"{sink}/quarantine"),
-                       f"{checkpoint}/quarantine")
+                       f"{checkpoint}/quarantine", index.sparkSession, state_partitions)
     return q1, q2
 
 
 def start_word_counts(pages: DataFrame, sink: str, checkpoint: str, domain: str = "example.org",
-                      lang: str = "en", tolerance: str = "1 hour"):
+                      lang: str = "en", tolerance: str = "1 hour", state_partitions: int | None = None):
     """Running token counts of the crawled pages kept for training.
 
     Each capture counts once (copies share ``fetched_at``; de-duplication
@@ -49,4 +50,5 @@ def start_word_counts(pages: DataFrame, sink: str, checkpoint: str, domain: str
         table = VersionedTable(batch.sparkSession, f"{sink}/counts")
         table.commit(merge_latest(table.current(), batch.select("word", "n"), "word", ["n"]))
 
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint,
+                         pages.sparkSession, state_partitions)

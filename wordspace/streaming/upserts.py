@@ -17,7 +17,8 @@ from wordspace.sources.store import VersionedTable, merge_latest
 from wordspace.streaming.common import batch_path, run_available
 
 
-def start_vector_upserts(exports: DataFrame, sink: str, checkpoint: str, dim: int = 100):
+def start_vector_upserts(exports: DataFrame, sink: str, checkpoint: str, dim: int = 100,
+                         state_partitions: int | None = None):
     """Validate streamed vector exports, quarantine bad rows, upsert the rest.
 
     ``sink/served`` is the served table (latest valid vector per word);
@@ -33,10 +34,11 @@ def start_vector_upserts(exports: DataFrame, sink: str, checkpoint: str, dim: in
         table.commit(merge_latest(table.current(), valid, "word", ["exported_at", "vec_id"]))
         marked.unpersist()
 
-    return run_available(exports.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(exports.writeStream.foreachBatch(handle), checkpoint, exports.sparkSession,
+                         state_partitions)
 
 
-def start_article_updates(revisions: DataFrame, sink: str, checkpoint: str):
+def start_article_updates(revisions: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None):
     """Maintain the current-article store from streamed revisions.
 
     Older revisions arriving late lose the merge; repeats change nothing.
@@ -51,4 +53,5 @@ def start_article_updates(revisions: DataFrame, sink: str, checkpoint: str):
                               ["revision_ts", "revision_id"])
         table.commit(merged.withColumn("is_article", has_content(F.col("markup"))))
 
-    return run_available(revisions.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(revisions.writeStream.foreachBatch(handle), checkpoint, revisions.sparkSession,
+                         state_partitions)
