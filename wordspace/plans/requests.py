@@ -277,3 +277,15 @@ def request_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFra
         F.sum("n").alias("n_requests"), F.sum(F.col("n") * F.col("t")).alias("n_terms"),
         F.sum(F.col("n") * F.col("k")).alias("n_known_terms")).withColumn(
         "coverage", F.col("n_known_terms").cast("double") / F.col("n_terms").cast("double"))
+
+
+def request_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of asking and client: requests, those logged more than a
+    minute and more than an hour after they were asked, and the longest
+    delay in seconds - the figures that set the streaming jobs' lateness."""
+    requests = query_log.distinct_requests(read_table(spark, tables_dir, "word_queries"))
+    delay = (F.unix_micros("logged_at") - F.unix_micros("asked_at")) / F.lit(1_000_000.0)
+    rows = requests.select(utc_date(F.col("asked_at")).alias("day"), "client", delay.alias("delay"))
+    return rows.groupBy("day", "client").agg(
+        F.count("*").alias("n_requests"), F.count_if(F.col("delay") > 60).alias("n_over_minute"),
+        F.count_if(F.col("delay") > 3600).alias("n_over_hour"), F.max("delay").alias("max_delay_seconds"))
