@@ -73,6 +73,15 @@ def _select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(keep)
 
 
+def _sum_sq_in_order(diff: np.ndarray) -> np.ndarray:
+    """Sum of squares over the last axis, added first element to last, so
+    the double result does not depend on a library's summation order."""
+    acc = diff[..., 0] * diff[..., 0]
+    for j in range(1, diff.shape[-1]):
+        acc = acc + diff[..., j] * diff[..., j]
+    return acc
+
+
 def _exact_dist2_candidates(qv: np.ndarray, cand: np.ndarray, csq: np.ndarray,
                             k: int | None) -> np.ndarray:
     """Negated exact squared distances, exact wherever they can matter.
@@ -88,8 +97,7 @@ def _exact_dist2_candidates(qv: np.ndarray, cand: np.ndarray, csq: np.ndarray,
         out = np.empty((m, n))
         step = max(1, 4_000_000 // max(1, cand.size))
         for i in range(0, m, step):
-            diff = qv[i:i + step, None, :] - cand[None, :, :]
-            out[i:i + step] = (diff * diff).sum(axis=2)
+            out[i:i + step] = _sum_sq_in_order(qv[i:i + step, None, :] - cand[None, :, :])
         return -out
     qsq = (qv * qv).sum(axis=1)
     approx = qsq[:, None] + csq[None, :] - 2.0 * (qv @ cand.T)
@@ -98,8 +106,7 @@ def _exact_dist2_candidates(qv: np.ndarray, cand: np.ndarray, csq: np.ndarray,
     rows, cols = np.nonzero(approx <= (kth + margin)[:, None])
     exact = np.empty(len(rows))
     for i in range(0, len(rows), 65536):
-        d = qv[rows[i:i + 65536]] - cand[cols[i:i + 65536]]
-        exact[i:i + 65536] = (d * d).sum(axis=1)
+        exact[i:i + 65536] = _sum_sq_in_order(qv[rows[i:i + 65536]] - cand[cols[i:i + 65536]])
     out = np.full((m, n), -np.inf)
     out[rows, cols] = -exact
     return out
