@@ -25,10 +25,26 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_queries").select("expr")
 
 
-def _by_expr(requests: DataFrame, per_expr: DataFrame) -> DataFrame:
-    """Attach expression-level results to requests (null expressions too)."""
-    right = per_expr.withColumnRenamed("expr", "_e")
-    return requests.join(right, requests["expr"].eqNullSafe(right["_e"])).drop("_e")
+# Sub-keys a hot expression's requests are spread over when joined to a
+# per-expression table.
+SALT = 16
+
+
+def _by_expr(requests: DataFrame, per_expr: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach expression-level results to requests (null expressions too).
+
+    One expression may be a large share of all requests, so request rows are
+    spread over ``SALT`` sub-keys by a hash of the row and the per-expression
+    rows (one or a few per expression) are copied to every sub-key: the join
+    stays exact and no task receives the whole hot expression.
+    """
+    left = (requests.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
+            .withColumn("_kn", F.col("expr").isNull())
+            .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), F.lit(SALT))))
+    right = (per_expr.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
+             .withColumn("_kn", F.col("expr").isNull()).drop("expr")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1)))))
+    return left.join(right, ["_ke", "_kn", "_salt"], how).drop("_ke", "_kn", "_salt")
 
 
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +67,7 @@ def missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct())
     terms = query_log.expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
     missing = query_log.missing_words(terms, served, "expr")
-    return req.join(missing, "expr").select("query_id", "word")
+    return _by_expr(req, missing).select("query_id", "word")
 
 
 def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +86,7 @@ def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = query_log.missing_words(terms, served, "expr")
     composed = query_log.compose(query_log.term_vectors(terms, served).join(missing, "expr", "left_anti"),
                                  "expr")
-    return requests.select("query_id", "expr").join(composed, "expr").select("query_id", "qvec", "n_terms")
+    return _by_expr(requests.select("query_id", "expr"), composed).select("query_id", "qvec", "n_terms")
 
 
 def _answers(spark: SparkSession, tables_dir: str, exclude: str) -> DataFrame:
@@ -141,7 +157,7 @@ def answer_query_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     best = stored(query_log.nearest_words(ok, served, 5, "single"), "expression_neighbors")
     status_rows = _by_expr(req, exprs.select("expr", "status", "message", "n_terms"))
     st = stored(status_rows.select("query_id", "status", "message", "n_terms"), "status")
-    nb = stored(req.join(best, "expr").select("query_id", "rank", "word", "similarity"), "neighbors")
+    nb = stored(_by_expr(req, best).select("query_id", "rank", "word", "similarity"), "neighbors")
     answered = st.where(F.col("status") == "ok").join(nb, "query_id")
     others = st.where(F.col("status") != "ok").select(
         "query_id", "status", "message", F.lit(None).cast("int").alias("rank"),
@@ -154,7 +170,7 @@ def query_oov_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, served = _inputs(spark, tables_dir)
     status, _ = query_log.expression_status(_log(spark, tables_dir), served)
     oov = status.where(F.col("status") == "oov").select("expr", F.col("missing_word").alias("word"))
-    rows = requests.select("expr", "session_id", "asked_at").join(oov, "expr")
+    rows = _by_expr(requests.select("query_id", "expr", "session_id", "asked_at"), oov)
     return rows.groupBy("word").agg(
         F.count("*").alias("n_queries"), F.countDistinct("session_id").alias("n_sessions"),
         F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked"))
