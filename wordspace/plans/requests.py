@@ -25,25 +25,27 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_queries").select("expr")
 
 
-# Sub-keys a hot expression's requests are spread over when joined to a
-# per-expression table.
-SALT = 16
+# Bounds on the sub-keys a hot expression's requests are spread over when
+# joined to a per-expression table (about one per eight cores in between).
+MIN_SALT, MAX_SALT = 8, 64
 
 
 def _by_expr(requests: DataFrame, per_expr: DataFrame, how: str = "inner") -> DataFrame:
     """Attach expression-level results to requests (null expressions too).
 
     One expression may be a large share of all requests, so request rows are
-    spread over ``SALT`` sub-keys by a hash of the row and the per-expression
-    rows (one or a few per expression) are copied to every sub-key: the join
-    stays exact and no task receives the whole hot expression.
+    spread over sub-keys (more on larger clusters) by a hash of the row, and
+    the per-expression rows (one or a few per expression) are copied to every
+    sub-key: the join stays exact and no task receives the whole hot
+    expression.
     """
+    salt = max(MIN_SALT, min(MAX_SALT, requests.sparkSession.sparkContext.defaultParallelism // 8))
     left = (requests.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
             .withColumn("_kn", F.col("expr").isNull())
-            .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), F.lit(SALT))))
+            .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), F.lit(salt))))
     right = (per_expr.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
              .withColumn("_kn", F.col("expr").isNull()).drop("expr")
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1)))))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
     return left.join(right, ["_ke", "_kn", "_salt"], how).drop("_ke", "_kn", "_salt")
 
 
