@@ -96,3 +96,14 @@ def test_parse_matches_plain_rule_on_random_expressions(spark):
         assert r.malformed == (kind == "malformed"), e
         if kind == "ok":
             assert (r.positive, r.negative) == (pos, neg), e
+
+
+def test_salted_join_keeps_every_pair(spark):
+    from wordspace.plans.requests import _by_expr
+    # Made-up requests: one hot expression, a null expression, rare ones.
+    rows = [(i, "hot") for i in range(500)] + [(1000, None), (1001, None), (1002, "rare"), (1003, "gone")]
+    req = spark.createDataFrame(rows, "query_id long, expr string")
+    per = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 7), ("rare", 3)], "expr string, v int")
+    got = sorted((r.query_id, r.v) for r in _by_expr(req, per).collect())
+    want = sorted([(i, 1) for i in range(500)] + [(i, 2) for i in range(500)] + [(1000, 7), (1001, 7), (1002, 3)])
+    assert got == want
