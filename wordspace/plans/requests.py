@@ -77,7 +77,22 @@ def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, served = _inputs(spark, tables_dir)
     terms = query_log.expression_terms(query_log.parse_expressions(requests.select("query_id", "expr")),
                                        "query_id")
-    return query_log.term_vectors(terms, served).select("query_id", "sign", "pos", "word", "vector")
+    # A word asked by a large share of requests would put all its terms in
+    # one join task.  Words heavier than a quarter task's share (so at most
+    # four per core) are joined against a broadcast of just their vectors;
+    # the rest go through the shuffle join.
+    terms = terms.persist()
+    per_word = terms.groupBy("word").agg(F.count("*").alias("n")).persist()
+    total = per_word.agg(F.sum("n")).first()[0] or 0
+    limit = max(1, total // (4 * spark.sparkContext.defaultParallelism))
+    hot = [r["word"] for r in per_word.where(F.col("n") > limit).select("word").collect()]
+    if not hot:
+        return query_log.term_vectors(terms, served).select("query_id", "sign", "pos", "word", "vector")
+    is_hot = F.col("word").isin(hot)
+    hot_vectors = F.broadcast(served.where(is_hot).select("word", "vector"))
+    hot_rows = terms.where(is_hot).join(hot_vectors, "word")
+    cold_rows = terms.where(~is_hot).join(served.where(~is_hot).select("word", "vector"), "word")
+    return hot_rows.unionByName(cold_rows).select("query_id", "sign", "pos", "word", "vector")
 
 
 def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
