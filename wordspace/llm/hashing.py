@@ -34,9 +34,10 @@ NOT_SPACE = ~byte_set([0x20, *range(0x09, 0x0E)])
 
 
 class Tables(NamedTuple):
-    """A random number per byte (A-Z as a-z), powers of the base, and inverse powers."""
+    """A random number per byte (A-Z as a-z, or each its own), powers of the base, and inverse powers."""
 
     substitute: np.ndarray
+    substitute_exact: np.ndarray
     power: np.ndarray
     inverse: np.ndarray
 
@@ -44,6 +45,7 @@ class Tables(NamedTuple):
 def hash_tables() -> Tables:
     """The lookup tables of the word hashes; a task makes them once, in about 10 ms."""
     substitute = np.random.default_rng(20240229).integers(0, _WHOLE, 256, np.uint64, endpoint=False)
+    exact = substitute.copy()
     substitute[0x41:0x5B] = substitute[0x61:0x7B]
 
     def powers(base: int) -> np.ndarray:
@@ -51,7 +53,7 @@ def hash_tables() -> Tables:
         table[0] = 1
         return np.cumprod(table, dtype=np.uint64)
 
-    return Tables(substitute, powers(_BASE), powers(pow(_BASE, -1, _WHOLE)))
+    return Tables(substitute, exact, powers(_BASE), powers(pow(_BASE, -1, _WHOLE)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -84,7 +86,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray, table
     Words are longest runs of bytes in `in_word`, compared without regard to
     the case of A-Z; they never cross rows.
     """
-    substitute, power, inverse = tables
+    substitute, _, power, inverse = tables
     hashes, starts, length = [], [], 0
     row_starts = np.unique(bounds[:-1])
     for low in range(int(bounds[0]), int(bounds[-1]), PIECE):
