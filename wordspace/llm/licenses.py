@@ -10,6 +10,8 @@ one of the family's templates. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -34,10 +36,10 @@ TEMPLATES = {
 }
 FAMILIES = ["none", *sorted(TEMPLATES)]
 #: Lines that the classifier is trained on: ordinary ones, and notices of each family.
-ORDINARY_LINES, NOTICES = 20_000, 500
-FEATURES = 1 << 16
+ORDINARY_LINES, NOTICES = 5_000, 200
+FEATURES = 1 << 12
 #: Share of ordinary lines that may pass for notices, and of a template's pairs that confirm one.
-FALSE_ALARMS, CONFIRMED = 0.0001, 0.6
+FALSE_ALARMS, CONFIRMED = 0.001, 0.6
 
 
 def words_and_pairs(text: Column) -> Column:
@@ -48,9 +50,15 @@ def words_and_pairs(text: Column) -> Column:
                                        lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
 
+def template_terms(template: str) -> Column:
+    """`words_and_pairs` of a template, worked out once instead of for every row."""
+    words = re.findall(r"[a-z0-9]+", template.lower())
+    return F.array(*map(F.lit, dict.fromkeys([*words, *map(" ".join, zip(words, words[1:], strict=False))])))
+
+
 def template_likeness(terms: Column, family: str) -> Column:
     """Largest share of a template's words and pairs that a line holds."""
-    shares = [F.size(F.array_intersect(terms, held)) / F.size(held) for held in (F.array_distinct(words_and_pairs(F.lit(t))) for t in TEMPLATES[family])]
+    shares = [F.size(F.array_intersect(terms, held)) / F.size(held) for held in map(template_terms, TEMPLATES[family])]
     return F.greatest(*shares, F.lit(0.0))
 
 
@@ -85,9 +93,9 @@ def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
              .orderBy(by_hash).limit(NOTICES * len(TEMPLATES)).select("text", "terms", F.col("best.family").alias("family")))
     number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     rows = (HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-            .transform(templates.select("text", "terms", "family").union(found).union(ordinary)).select("text", "features", number.cast("double").alias("label")).persist())
+            .transform(templates.select("text", "terms", "family").union(found).union(ordinary)).select("text", "features", number.cast("double").alias("label")).repartition(2).persist())
     kept = (F.pmod(F.xxhash64("text"), F.lit(5)) == 0) & (F.col("label") == 0)
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(rows.where(~kept))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15).fit(rows.where(~kept))
     doubt = model.transform(rows.where(kept)).select((1 - F.get(vector_to_array("probability"), 0)).alias("p"))
     limit = doubt.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
     rows.unpersist()

@@ -32,6 +32,8 @@ from wordspace.sources.tables import read_table
 BLOCK = 1 << 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
+#: A control character that stands between words encoded in one call.
+BORDER = "\x01"
 #: Words whose ids a task remembers.
 REMEMBERED = 500_000
 
@@ -59,20 +61,39 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, list[int]] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        self._learn(list(set().union(*parts).difference(self.known)))
         for words in parts:
             ids = [i for word in words for i in self.known[word]]
             ids.append(end_id)
             yield np.array(ids, np.uint32)
 
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words in one call, with a sign between them that none of them holds."""
+        alone = [w for w in words if BORDER in w]
+        joined = [w for w in words if BORDER not in w]
+        border = self.library.encode(BORDER, add_special_tokens=False).ids[0]
+        parts = [joined[low : low + 2000] for low in range(0, len(joined), 2000)]
+        texts = [f" {BORDER} ".join(part) for part in parts]
+        for part, found in zip(parts, self.library.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.int64)
+            self.known.update(zip(part, _between(ids, np.flatnonzero(ids == border)), strict=True))
+        self.known.update((w, self.library.encode(w, add_special_tokens=False).ids) for w in alone)
+
+
+def _between(ids: np.ndarray, cuts: np.ndarray) -> Iterator[list[int]]:
+    """The stretches of ids between the cuts."""
+    listed = ids.tolist()
+    for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
+        yield listed[start:end]
+
+
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> None:
     """Encode texts and write them as a token store into the new folder `folder`.
 
