@@ -85,14 +85,14 @@ def decode_numeric_entities(text: Column) -> Column:
     pieces are decoded and all pieces joined again.  Entities naming no valid
     character are left as written.
     """
-    dec = "&#[0-9]{1,7};"
-    hexa = "&#[xX][0-9a-fA-F]{1,6};"
+    dec = "&#0{0,40}[0-9]{1,7};"
+    hexa = "&#[xX]0{0,40}[0-9a-fA-F]{1,6};"
     cut = f"(?={dec})|(?={hexa})|(?<={dec})|(?<={hexa})"
 
     def decode_piece(p: Column) -> Column:
         is_dec = p.rlike(f"^{dec}$")
         is_hex = p.rlike(f"^{hexa}$")
-        digits = F.regexp_extract(p, "^&#[xX]?([0-9a-fA-F]+);$", 1)
+        digits = F.regexp_extract(p, "^&#[xX]?0*([0-9a-fA-F]+);$", 1)
         code = (F.when(is_dec, F.try_to_number(digits, F.lit("9999999")))
                 .when(is_hex, F.conv(digits, 16, 10).cast("decimal(10,0)")))
         code = code.cast("bigint")
@@ -126,9 +126,16 @@ def decode_entities(text: Column, names: list[tuple[str, str]]) -> Column:
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
-# Passes of innermost-first template removal; nesting deeper than this is
-# left in place (dumps nest infobox templates two or three levels).
-TEMPLATE_PASSES = 8
+def remove_nested(text: Column, opening: str, closing: str, innermost: str) -> Column:
+    """Remove bracketed parts, innermost first, in as many passes as the text nests them."""
+    def count(state: Column, mark: Column) -> Column:
+        depth = F.greatest(F.lit(0), state["depth"] + F.when(mark.rlike(opening), 1).otherwise(-1))
+        return F.struct(depth.alias("depth"), F.greatest(state["deepest"], depth).alias("deepest"))
+
+    marks = F.regexp_extract_all(text, F.lit(f"{opening}|{closing}"), F.lit(0))
+    deepest = F.aggregate(marks, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")), count)["deepest"]
+    passes = F.when(deepest > 0, F.sequence(F.lit(1), deepest)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(passes, text, lambda t, _: F.regexp_replace(t, innermost, ""))
 
 
 def markup_to_text(markup: Column) -> Column:
@@ -142,12 +149,10 @@ def markup_to_text(markup: Column) -> Column:
     t = F.regexp_replace(markup, "(?s)<!--.*?-->", "")
     t = F.regexp_replace(t, "(?is)<ref\\b[^>]*/>", "")
     t = F.regexp_replace(t, "(?is)<ref\\b[^>]*>.*?</ref\\s*>", "")
-    for _ in range(TEMPLATE_PASSES):
-        t = F.regexp_replace(t, "(?s)\\{\\{(?:(?!\\{\\{|\\}\\}).)*\\}\\}", "")
-    for _ in range(2):
-        t = F.regexp_replace(t, "(?s)\\{\\|(?:(?!\\{\\||\\|\\}).)*\\|\\}", "")
-    t = F.regexp_replace(
-        t, "(?i)\\[\\[\\s*(?:file|image|category)\\s*:(?:[^\\[\\]]|\\[\\[[^\\[\\]]*\\]\\])*\\]\\]", "")
+    t = remove_nested(t, r"\{\{", r"\}\}", r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}")
+    t = remove_nested(t, r"\{\|", r"\|\}", r"\{\|(?:[^{|]++|\{(?!\|)|\|(?!\}))*+\|\}")
+    t = F.regexp_replace(t, r"(?i)\[\[\s*+(?:file|image|category)\s*+:"
+                            r"(?:[^\[\]]++|\[\[[^\[\]]*+\]\]|\[[^\[\]]*+\])*+\]\]", "")
     t = F.regexp_replace(t, "\\[\\[(?:[^\\[\\]|]*\\|)?([^\\[\\]]*)\\]\\]", "$1")
     t = F.regexp_replace(t, "\\[https?://[^\\s\\]]*\\s+([^\\]]*)\\]", "$1")
     t = F.regexp_replace(t, "https?://[^\\s<>\\[\\]{}|\"]+", "")
