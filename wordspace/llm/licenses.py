@@ -50,6 +50,11 @@ def words_and_pairs(text: Column) -> Column:
                                        lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
 
+def once(value: Column) -> Column:
+    """The value itself, worked out once a row however often later steps and filters use it."""
+    return F.explode(F.array(value))
+
+
 def template_terms(template: str) -> Column:
     """`words_and_pairs` of a template, worked out once instead of for every row."""
     words = re.findall(r"[a-z0-9]+", template.lower())
@@ -73,7 +78,7 @@ def family_likeness(terms: Column, family: Column) -> Column:
 def lines_of(documents: DataFrame) -> DataFrame:
     """Every line that isn't blank: doc_id, line (from 0), text and terms."""
     return (documents.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-            .where(F.trim("text") != "").withColumn("terms", words_and_pairs(F.col("text"))))
+            .where(F.trim("text") != "").select("*", once(words_and_pairs(F.col("text"))).alias("terms")))
 
 
 def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
@@ -89,8 +94,8 @@ def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
     notice = F.regexp_extract(F.lower("text"), r"(licen[sc]e|rights reserved|public domain|copyright|redistribut|permission)", 1) != ""
     ordinary = lines.where(~notice).orderBy(by_hash).limit(ORDINARY_LINES).select("text", "terms", F.lit("none").alias("family"))
     likeness = F.array(*[F.struct(template_likeness(F.col("terms"), f).alias("share"), F.lit(f).alias("family")) for f in TEMPLATES])
-    found = (lines.where(notice & (F.size("terms") < 200)).withColumn("best", F.array_max(likeness)).where(F.col("best.share") >= 0.9)
-             .orderBy(by_hash).limit(NOTICES * len(TEMPLATES)).select("text", "terms", F.col("best.family").alias("family")))
+    found = (lines.where(notice & (F.size("terms") < 200)).orderBy(by_hash).limit(NOTICES * len(TEMPLATES))
+             .select("text", "terms", once(F.array_max(likeness)).alias("best")).where("best.share >= 0.9").select("text", "terms", F.col("best.family").alias("family")))
     number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     rows = (HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
             .transform(templates.select("text", "terms", "family").union(found).union(ordinary)).select("text", "features", number.cast("double").alias("label")).repartition(2).persist())
@@ -114,7 +119,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
     lines = lines_of(documents)
     model, limit = train(lines)
     scored = model.transform(HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(lines))
-    chances = scored.select("doc_id", "line", "text", "terms", vector_to_array("probability").alias("chances"))
+    chances = scored.select("doc_id", "line", "text", "terms", once(vector_to_array("probability")).alias("chances"))
     notices = chances.where(1 - F.get("chances", 0) >= limit)
     named = F.slice("chances", 2, len(FAMILIES) - 1)
     best = notices.withColumn("probability", F.array_max(named)).withColumn(
