@@ -230,7 +230,7 @@ def _probe_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     probes = read_table(spark, tables_dir, "analogy_probes")
     served = served_vectors(read_table(spark, tables_dir, "word_vectors")).persist()
     clean = probes.select("probe_id", "category",
-                          *[F.lower(F.trim(F.col(c))).alias(c) for c in ("a", "b", "c", "expected")])
+                          *[F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")).alias(c) for c in ("a", "b", "c", "expected")])
     # One lookup for the three words of every probe.
     roles = clean.select("probe_id", F.explode(F.array(
         *[F.struct(F.lit(c).alias("role"), F.col(c).alias("word")) for c in ("a", "b", "c")])).alias("r"))
