@@ -4,6 +4,8 @@ that do not depend on partitioning."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from wordspace.plans import corpora, requests, serving
@@ -33,6 +35,13 @@ def test_crawl_text_scan_is_pruned_and_filtered(spark, sf):
     assert "fetched_at" not in scan and "content_type" not in scan
 
 
+def test_crawled_markup_is_never_shuffled(spark, sf):
+    for job in (corpora.crawl_text, corpora.crawl_site_profile):
+        lines = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        groupings = [line for line in lines if "Aggregate" in line]
+        assert groupings and not any(re.search(r"\bhtml#", line) for line in groupings)
+
+
 def test_results_ignore_partitioning(spark, sf):
     from pyspark.sql import functions as F
 

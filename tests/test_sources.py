@@ -32,10 +32,10 @@ def test_vectors_csv_round_trip(spark):
 def test_vectors_csv_rejects_bad_lines(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(d, "v.csv"), "w", encoding="utf-8") as f:
-        f.write('word,0,1\nok,1.5,2\nshort,1\nlong,1,2,3\nempty,,2\nnan,NaN,1\ntext,x,1\n"q,w",0.5,0.25\n')
+        f.write('word,0,1\nok,1.5,2\nshort,1\nlong,1,2,3\ntrail,1,2,\nmore,1,2,,5\nempty,,2\nnan,NaN,1\ntext,x,1\n"q,w",0.5,0.25\n')
     back, rejected = vectors_csv.read_vectors_csv(spark, d)
     assert sorted(map(tuple, back.collect())) == [("ok", [1.5, 2.0]), ("q,w", [0.5, 0.25])]  # exact in float
-    assert rejected.count() == 5
+    assert rejected.count() == 7
 
 
 def test_legacy_vectors(spark):

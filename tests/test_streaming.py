@@ -50,6 +50,16 @@ def test_counts_drop_late_rows(spark):
     assert counts.late_rows(spark, sink) == 2
 
 
+def test_requests_logged_together_count_alike_in_any_batch(spark):
+    # Made-up rows: two requests logged at the same moment arrive in two batches.
+    rows = [(1, 1, t(0), t(1)), (2, 1, t(200), t(5)), (3, 1, t(100), t(5)), (4, 1, t(130), t(6))]
+    df = spark.createDataFrame(rows, "query_id long, session_id long, asked_at timestamp, logged_at timestamp")
+    parts = [df.where("query_id < 3"), df.where("query_id = 3"), df.where("query_id = 4")]
+    sink = feed(spark, parts, df.schema, counts.start_count_stream)
+    assert counts.late_rows(spark, sink) == 1          # only the one logged after the latest
+    assert {r.window_start for r in counts.window_counts(spark, sink).collect()} == {t(0), t(200), t(100)}
+
+
 def test_article_stream_equals_batch(spark, sf):
     rev = read_table(spark, sf, "wiki_revisions").select(
         "page_id", "revision_id", "title", "ns", "redirect_title", "revision_ts", "markup")

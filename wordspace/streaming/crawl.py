@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspace.functions.text import tokenize
-from wordspace.operators.crawl import CAPTURE_COLUMNS, crawl_text, parse_captures
+from wordspace.operators.crawl import CAPTURE_COLUMNS, page_text, parse_captures
 from wordspace.sources.store import VersionedTable, merge_latest
 from wordspace.streaming.common import run_available
 
@@ -40,11 +40,10 @@ def start_word_counts(pages: DataFrame, sink: str, checkpoint: str, domain: str
     state lives within the watermark).  Updated counts of each micro-batch
     replace the stored ones by word.
     """
-    distinct = (pages.withWatermark("fetched_at", tolerance)
+    texts = page_text(pages.withWatermark("fetched_at", tolerance), domain, lang, keep=("fetched_at",))
+    distinct = (texts.select("capture_id", "fetched_at", tokenize(F.col("text")).alias("tokens"))
                 .dropDuplicatesWithinWatermark(["capture_id"]))
-    texts = crawl_text(distinct, domain, lang, dedupe=False)
-    counts = (texts.select(F.explode(tokenize(F.col("text"))).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n")))
+    counts = distinct.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, f"{sink}/counts")
