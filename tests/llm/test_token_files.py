@@ -30,7 +30,7 @@ def expected(rows):
 def test_round_trip(spark, table, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK", block)
     rng = random.Random(8)
-    bits = ["Hello", "it's", " ", "\n", "  ", "\t", "é", "É", "é", "<|endoftext|>", "漢字", "12", "...", "\x1c", " ", "ΟΔΟΣ", "😀", "İ"]
+    bits = ["Hello", "it's", "DON'T", "x''s", "a<|startoftext|>b", "ÀÿŸ×ª", " ", "\n", "  ", "\t", "é", "É", "é", "<|endoftext|>", "漢字", "12", "...", "\x1c", " ", "ΟΔΟΣ", "😀", "İ"]
     rows = [(i * 3, "".join(rng.choices(bits, k=rng.randrange(60)))) for i in range(90)] + [(1, None), (2, ""), (None, "no id"), (7, "x " * 500)]
     folder = new_work_dir(spark, "tokens")
     write_token_files(table([(*r, 1) for r in rows], "doc_id long, text string, start int"), folder, FILE)

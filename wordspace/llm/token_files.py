@@ -14,16 +14,21 @@ packed independently; a block is named by (shard, block).
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wordspace.session import new_work_dir
 from wordspace.sources.tables import read_table
@@ -32,10 +37,12 @@ from wordspace.sources.tables import read_table
 BLOCK = 1 << 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-#: A control character that stands between words encoded in one call.
-BORDER = "\x01"
-#: Words whose ids a task remembers.
+#: Words, and pieces of words, whose ids a task remembers.
 REMEMBERED = 500_000
+#: Letters of Latin-1, which lower-case and spell alike everywhere.
+LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+#: Words of those letters and printable ASCII; `<` may start a special token.
+PLAIN_WORD = re.compile(f"[!-;=-~{LETTERS}]+")
 
 
 def to_planes(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
@@ -52,46 +59,67 @@ def from_planes(planes: list[bytes], size: int, decompressor: zstandard.ZstdDeco
     return ids
 
 
+class PieceIds(dict):
+    """Ids of pieces as bytes, from the tokenizer's merges, each worked out once."""
+
+    def __init__(self, library: Tokenizer) -> None:
+        self.merge = library.model.tokenize
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = str.maketrans({letter: spell(letter)[0][0] for letter in LETTERS})
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = to_bytes(token.id for token in self.merge(piece.translate(self.spelling)))
+        return ids
+
+
 class WordEncoder:
     """Ids of whole texts from the tokenizers library, which sees each distinct word once.
 
     The tokenizer drops spaces and never joins what they separate, so a
-    text's ids are those of its parts between spaces and line feeds.
+    text's ids are those of its parts between spaces and line feeds. Where it
+    cuts lower-cased words by a pattern before merging bytes, plain words are
+    cut here, and each distinct piece is merged once.
     """
 
     def __init__(self, definition: str) -> None:
         self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.cut = piece_pattern(definition)
+        self.pieces = PieceIds(self.library)
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(list(set().union(*parts).difference(self.known)))
+        for remembered in (self.known, self.pieces):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
+        self._learn(set().union(*parts).difference(self.known))
+        end = to_bytes([end_id])
         for words in parts:
-            ids = [i for word in words for i in self.known[word]]
-            ids.append(end_id)
-            yield np.array(ids, np.uint32)
-
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, with a sign between them that none of them holds."""
-        alone = [w for w in words if BORDER in w]
-        joined = [w for w in words if BORDER not in w]
-        border = self.library.encode(BORDER, add_special_tokens=False).ids[0]
-        parts = [joined[low : low + 2000] for low in range(0, len(joined), 2000)]
-        texts = [f" {BORDER} ".join(part) for part in parts]
-        for part, found in zip(parts, self.library.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, np.int64)
-            self.known.update(zip(part, _between(ids, np.flatnonzero(ids == border)), strict=True))
-        self.known.update((w, self.library.encode(w, add_special_tokens=False).ids) for w in alone)
-
-
-def _between(ids: np.ndarray, cuts: np.ndarray) -> Iterator[list[int]]:
-    """The stretches of ids between the cuts."""
-    listed = ids.tolist()
-    for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
-        yield listed[start:end]
+            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            if self.cut and PLAIN_WORD.fullmatch(word):
+                self.known[word] = b"".join(map(self.pieces.__getitem__, self.cut.findall(word.lower())))
+            else:
+                others.append(word)
+        found = self.library.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((word, to_bytes(x.ids)) for word, x in zip(others, found, strict=True))
+
+
+def to_bytes(ids: Iterable[int]) -> bytes:
+    """Ids as unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
+def piece_pattern(definition: str) -> regex.Pattern | None:
+    """The pattern that cuts lower-cased text into pieces, or None for a tokenizer that works otherwise."""
+    parts = json.loads(definition)
+    normal, cuts = ((parts[key] or {}).get(steps, []) for key, steps in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+    as_known = ([step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"] and [step["type"] for step in cuts] == ["Split", "ByteLevel"]
+                and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"])
+    return regex.compile(cuts[0]["pattern"]["Regex"]) if as_known else None
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> None:
