@@ -76,9 +76,14 @@ def family_likeness(terms: Column, family: Column) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """Every line that isn't blank: doc_id, line (from 0), text and terms."""
+    """Every line that isn't blank: doc_id, line (from 0) and text."""
     return (documents.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-            .where(F.trim("text") != "").select("*", once(words_and_pairs(F.col("text"))).alias("terms")))
+            .where(F.trim("text") != ""))
+
+
+def with_terms(lines: DataFrame) -> DataFrame:
+    """Lines and their `words_and_pairs`."""
+    return lines.select("*", once(words_and_pairs(F.col("text"))).alias("terms"))
 
 
 def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
@@ -92,9 +97,9 @@ def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
     templates = templates.select("text", "family", words_and_pairs(F.col("text")).alias("terms"))
     by_hash = F.xxhash64("text", "doc_id", "line")
     notice = F.regexp_extract(F.lower("text"), r"(licen[sc]e|rights reserved|public domain|copyright|redistribut|permission)", 1) != ""
-    ordinary = lines.where(~notice).orderBy(by_hash).limit(ORDINARY_LINES).select("text", "terms", F.lit("none").alias("family"))
+    ordinary = with_terms(lines.where(~notice).orderBy(by_hash).limit(ORDINARY_LINES)).select("text", "terms", F.lit("none").alias("family"))
     likeness = F.array(*[F.struct(template_likeness(F.col("terms"), f).alias("share"), F.lit(f).alias("family")) for f in TEMPLATES])
-    found = (lines.where(notice & (F.size("terms") < 200)).orderBy(by_hash).limit(NOTICES * len(TEMPLATES))
+    found = (with_terms(lines.where(notice)).where(F.size("terms") < 200).orderBy(by_hash).limit(NOTICES * len(TEMPLATES))
              .select("text", "terms", once(F.array_max(likeness)).alias("best")).where("best.share >= 0.9").select("text", "terms", F.col("best.family").alias("family")))
     number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     rows = (HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
@@ -118,7 +123,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
     """
     lines = lines_of(documents)
     model, limit = train(lines)
-    scored = model.transform(HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(lines))
+    scored = model.transform(HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(with_terms(lines)))
     chances = scored.select("doc_id", "line", "text", "terms", once(vector_to_array("probability")).alias("chances"))
     notices = chances.where(1 - F.get("chances", 0) >= limit)
     named = F.slice("chances", 2, len(FAMILIES) - 1)
