@@ -42,12 +42,15 @@ FEATURES = 1 << 12
 FALSE_ALARMS, CONFIRMED = 0.001, 0.6
 
 
-def words_and_pairs(text: Column) -> Column:
-    """Lower-case words, and each two neighbours joined by a space."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.concat(words, F.transform(F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("a"),
-                                                    F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b")),
-                                       lambda p: F.concat_ws(" ", p["a"], p["b"])))
+def words_of(text: Column) -> Column:
+    """Lower-case words."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def with_pairs(words: Column) -> Column:
+    """The words, then each two neighbours joined by a space."""
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    return F.concat(words, F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
 def once(value: Column) -> Column:
@@ -56,7 +59,7 @@ def once(value: Column) -> Column:
 
 
 def template_terms(template: str) -> Column:
-    """`words_and_pairs` of a template, worked out once instead of for every row."""
+    """Words and pairs of a template, worked out once instead of for every row."""
     words = re.findall(r"[a-z0-9]+", template.lower())
     return F.array(*map(F.lit, dict.fromkeys([*words, *map(" ".join, zip(words, words[1:], strict=False))])))
 
@@ -82,8 +85,9 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def with_terms(lines: DataFrame) -> DataFrame:
-    """Lines and their `words_and_pairs`."""
-    return lines.select("*", once(words_and_pairs(F.col("text"))).alias("terms"))
+    """Lines and `terms`, their words and pairs."""
+    held = lines.select("*", once(words_of(F.col("text"))).alias("terms"))
+    return held.select(*lines.columns, once(with_pairs(F.col("terms"))).alias("terms"))
 
 
 def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
@@ -94,7 +98,7 @@ def train(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """
     spark = lines.sparkSession
     templates = spark.createDataFrame([(t, family) for family, texts in TEMPLATES.items() for t in texts], "text string, family string")
-    templates = templates.select("text", "family", words_and_pairs(F.col("text")).alias("terms"))
+    templates = with_terms(templates)
     by_hash = F.xxhash64("text", "doc_id", "line")
     notice = F.regexp_extract(F.lower("text"), r"(licen[sc]e|rights reserved|public domain|copyright|redistribut|permission)", 1) != ""
     ordinary = with_terms(lines.where(~notice).orderBy(by_hash).limit(ORDINARY_LINES)).select("text", "terms", F.lit("none").alias("family"))
