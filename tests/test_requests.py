@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from wordspace.operators import query_log
+from wordspace.operators.common_keys import common_keys, join_facts
 
 # Made-up three-dimensional vectors for the test.
 VECTORS = {"man": [1, 0, 0], "woman": [0, 1, 0], "king": [1, 0, 2], "queen": [0, 1, 2],
@@ -98,12 +99,47 @@ def test_parse_matches_plain_rule_on_random_expressions(spark):
             assert (r.positive, r.negative) == (pos, neg), e
 
 
-def test_salted_join_keeps_every_pair(spark):
-    from wordspace.plans.requests import _by_expr
-    # Made-up requests: one hot expression, a null expression, rare ones.
+def test_join_with_common_keys_keeps_every_pair(spark):
+    # Made-up requests: one popular expression, a null expression, rare ones.
     rows = [(i, "hot") for i in range(500)] + [(1000, None), (1001, None), (1002, "rare"), (1003, "gone")]
     req = spark.createDataFrame(rows, "query_id long, expr string")
     per = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 7), ("rare", 3)], "expr string, v int")
-    got = sorted((r.query_id, r.v) for r in _by_expr(req, per).collect())
     want = sorted([(i, 1) for i in range(500)] + [(i, 2) for i in range(500)] + [(1000, 7), (1001, 7), (1002, 3)])
-    assert got == want
+    assert common_keys(req, "expr") == ["hot"]
+    for common in (None, [], ["hot", None], [None]):
+        assert sorted((r.query_id, r.v) for r in join_facts(req, per, "expr", common=common).collect()) == want
+        assert [r.query_id for r in join_facts(req, per, "expr", "left_anti", common).collect()] == [1003]
+        assert join_facts(req, per, "expr", "left", common).where("v is null").count() == 1
+    assert join_facts(req.limit(0), per, "expr").count() == 0
+
+
+def test_many_null_keys_are_common(spark):
+    req = spark.range(400).selectExpr("id", "if(id % 2 = 0, null, string(id)) as expr")
+    assert common_keys(req, "expr") == [None]
+
+
+def test_rare_keys_are_neither_copied_nor_broadcast(spark):
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(2000).selectExpr("id", "if(id % 2 = 0, 'hot', string(id)) as expr")
+        per = spark.range(2000).selectExpr("string(id) as expr", "id as v")
+        plan = join_facts(rows, per, "expr")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+    assert "Generate" not in plan
+
+
+def test_answer_expressions_directly(spark):
+    exprs = spark.createDataFrame([("King - man + woman",), ("man",), ("man",), ("zzz",), (None,)], "expr string")
+    rows = query_log.answer(exprs, served(spark), n=3).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r["rank"] or 0):
+        found.setdefault(r.expr, []).append((r.status, r.word, r.similarity))
+    assert found == {
+        "King - man + woman": [("ok", "queen", 1.0), ("ok", "king", 0.8), ("ok", "girl", 0.707107)],
+        "man": [("ok", "boy", 1.0), ("ok", "king", 0.447214), ("ok", "girl", 0.0)],
+        "zzz": [("oov", None, None)], None: [("empty", None, None)]}
+    excluded = query_log.answer(exprs.limit(1), served(spark), n=2, exclude="all").orderBy("rank").collect()
+    assert [r.word for r in excluded] == ["queen", "girl"]

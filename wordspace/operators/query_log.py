@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspace.operators import similarity
+from wordspace.operators.common_keys import join_facts
 from wordspace.operators.vectors import nonzero
 
 # A word of a request: a run of Unicode letters, digits, underscores and
 # apostrophes.
 WORD_RUN = "[\\p{L}\\p{N}_']+"
 
-STATUSES = ["empty", "malformed", "oov", "zero_vector", "ok"]
-
 
 def _first_words(expr: Column, separator: str) -> Column:
     pieces = F.split(expr, separator, -1)
@@ -72,15 +71,14 @@ def query_terms(word_queries: DataFrame) -> DataFrame:
 
 def missing_words(terms: DataFrame, served: DataFrame, key: str) -> DataFrame:
     """First unknown word per ``key``: positives by pos, then negatives by pos."""
-    unknown = terms.join(served.select("word"), "word", "left_anti")
+    unknown = join_facts(terms, served.select("word"), "word", "left_anti")
     first = F.min_by("word", F.struct(-F.col("sign"), F.col("pos")))
     return unknown.groupBy(key).agg(first.alias("word"))
 
 
 def term_vectors(terms: DataFrame, served: DataFrame) -> DataFrame:
     """Attach each term's served vector; unserved words drop out."""
-    return terms.join(served.select("word", "vector"), "word").select(
-        *[c for c in terms.columns], "vector")
+    return join_facts(terms, served.select("word", "vector"), "word").select(*terms.columns, "vector")
 
 
 def _signed_terms(v: str = "vector") -> Column:
@@ -138,7 +136,7 @@ def expression_status(exprs: DataFrame, served: DataFrame,
     terms = parsed.select("expr", "empty", "malformed",
                           F.explode_outer(_signed_term_array()).alias("t")).select(
         "expr", "empty", "malformed", "t.sign", "t.pos", "t.word")
-    looked_up = terms.join(served.select("word", "vector"), "word", "left")
+    looked_up = join_facts(terms, served.select("word", "vector"), "word", "left")
     is_term = F.col("word").isNotNull()
     unknown_first = F.min_by("word", F.when(is_term & F.col("vector").isNull(),
                                             F.struct(-F.col("sign"), F.col("pos"))))
@@ -183,3 +181,33 @@ def nearest_words(composed: DataFrame, served: DataFrame, n: int = 5,
     best = similarity.top_k(q, c, n)
     return best.select(F.col("_q").alias("expr"), F.col("rank").cast("int"),
                        F.col("_c").alias("word"), F.round("score", 6).alias("similarity"))
+
+
+def answer_table(table: DataFrame, served: DataFrame, n: int = 5, exclude: str = "single") -> DataFrame:
+    """Add the nearest words to an :func:`expression_table`, which is read
+    more than once: ``expr, status, message, n_terms, neighbors`` (an array of
+    rank, word and similarity; null unless the status is ok and words are left
+    to rank)."""
+    best = nearest_words(table.where(F.col("status") == "ok"), served, n, exclude)
+    neighbors = best.groupBy("expr").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "similarity"))).alias("neighbors"))
+    return table.select("expr", "status", "message", "n_terms").join(neighbors, "expr", "left")
+
+
+def answer_rows(answered: DataFrame, key: str) -> DataFrame:
+    """Spread ``neighbors`` over rows: one for each rank of an ok answer, one
+    with null rank for any other; an ok answer without neighbors gives none."""
+    shown = answered.where((F.col("status") != "ok") | F.col("neighbors").isNotNull())
+    return shown.select(key, "status", "message", F.explode_outer("neighbors").alias("b")).select(
+        key, "status", "message", "b.rank", "b.word", "b.similarity")
+
+
+def answer(expressions: DataFrame, vectors: DataFrame, n: int = 5, exclude: str = "single") -> DataFrame:
+    """Answer expressions such as ``king - man + woman`` directly.
+
+    Takes a column ``expr`` and a table of served ``word`` and ``vector``.
+    Returns ``expr, status, message, rank, word, similarity``: the ``n``
+    nearest words of each distinct expression, or why there are none. See
+    :func:`nearest_words` for ``exclude``.
+    """
+    return answer_rows(answer_table(expression_table(expressions, vectors), vectors, n, exclude), "expr")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordspace.functions.times import utc_date
 from wordspace.operators import query_log, similarity
+from wordspace.operators.common_keys import common_keys, join_facts
 from wordspace.operators.vectors import nonzero, served_vectors
 from wordspace.session import new_work_dir
 from wordspace.sources.tables import read_table
@@ -25,28 +26,9 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_queries").select("expr")
 
 
-# Bounds on the sub-keys a hot expression's requests are spread over when
-# joined to a per-expression table (about one per eight cores in between).
-MIN_SALT, MAX_SALT = 8, 64
-
-
-def _by_expr(requests: DataFrame, per_expr: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach expression-level results to requests (null expressions too).
-
-    One expression may be a large share of all requests, so request rows are
-    spread over sub-keys (more on larger clusters) by a hash of the row, and
-    the per-expression rows (one or a few per expression) are copied to every
-    sub-key: the join stays exact and no task receives the whole hot
-    expression.
-    """
-    salt = max(MIN_SALT, min(MAX_SALT, requests.sparkSession.sparkContext.defaultParallelism // 8))
-    left = (requests.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
-            .withColumn("_kn", F.col("expr").isNull())
-            .withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), F.lit(salt))))
-    right = (per_expr.withColumn("_ke", F.coalesce(F.col("expr"), F.lit("")))
-             .withColumn("_kn", F.col("expr").isNull()).drop("expr")
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
-    return left.join(right, ["_ke", "_kn", "_salt"], how).drop("_ke", "_kn", "_salt")
+def _by_expr(spark: SparkSession, tables_dir: str, requests: DataFrame, per_expr: DataFrame) -> DataFrame:
+    """Attach expression-level results to requests; popular expressions are found in the raw log."""
+    return join_facts(requests, per_expr, "expr", common=common_keys(_log(spark, tables_dir), "expr"))
 
 
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +40,7 @@ def query_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every request: empty, malformed, oov, zero_vector or ok."""
     requests, served = _inputs(spark, tables_dir)
     status, _ = query_log.expression_status(_log(spark, tables_dir), served)
-    return _by_expr(requests.select("query_id", "expr"), status).select(
+    return _by_expr(spark, tables_dir, requests.select("query_id", "expr"), status).select(
         "query_id", "status", "message", "n_terms")
 
 
@@ -69,7 +51,7 @@ def missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = query_log.parse_expressions(_log(spark, tables_dir).distinct())
     terms = query_log.expression_terms(parsed.where(F.col("positive").isNotNull()), "expr")
     missing = query_log.missing_words(terms, served, "expr")
-    return _by_expr(req, missing).select("query_id", "word")
+    return _by_expr(spark, tables_dir, req, missing).select("query_id", "word")
 
 
 def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,22 +59,7 @@ def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, served = _inputs(spark, tables_dir)
     terms = query_log.expression_terms(query_log.parse_expressions(requests.select("query_id", "expr")),
                                        "query_id")
-    # A word asked by a large share of requests would put all its terms in
-    # one join task.  Words heavier than a quarter task's share (so at most
-    # four per core) are joined against a broadcast of just their vectors;
-    # the rest go through the shuffle join.
-    terms = terms.persist()
-    per_word = terms.groupBy("word").agg(F.count("*").alias("n")).persist()
-    total = per_word.agg(F.sum("n")).first()[0] or 0
-    limit = max(1, total // (4 * spark.sparkContext.defaultParallelism))
-    hot = [r["word"] for r in per_word.where(F.col("n") > limit).select("word").collect()]
-    if not hot:
-        return query_log.term_vectors(terms, served).select("query_id", "sign", "pos", "word", "vector")
-    is_hot = F.col("word").isin(hot)
-    hot_vectors = F.broadcast(served.where(is_hot).select("word", "vector"))
-    hot_rows = terms.where(is_hot).join(hot_vectors, "word")
-    cold_rows = terms.where(~is_hot).join(served.where(~is_hot).select("word", "vector"), "word")
-    return hot_rows.unionByName(cold_rows).select("query_id", "sign", "pos", "word", "vector")
+    return query_log.term_vectors(terms, served).select("query_id", "sign", "pos", "word", "vector")
 
 
 def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +70,7 @@ def compose_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = query_log.missing_words(terms, served, "expr")
     composed = query_log.compose(query_log.term_vectors(terms, served).join(missing, "expr", "left_anti"),
                                  "expr")
-    return _by_expr(requests.select("query_id", "expr"), composed).select("query_id", "qvec", "n_terms")
+    return _by_expr(spark, tables_dir, requests.select("query_id", "expr"), composed).select("query_id", "qvec", "n_terms")
 
 
 def _answers(spark: SparkSession, tables_dir: str, exclude: str) -> DataFrame:
@@ -170,16 +137,11 @@ def answer_query_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     served = stored(served.select("word", "vector"), "served")
     req = stored(requests.select("query_id", "expr"), "requests")
     exprs = stored(query_log.expression_table(req, served), "expressions")
-    ok = exprs.where(F.col("status") == "ok").select("expr", "qvec", "n_terms", "words")
-    best = stored(query_log.nearest_words(ok, served, 5, "single"), "expression_neighbors")
-    status_rows = _by_expr(req, exprs.select("expr", "status", "message", "n_terms"))
-    st = stored(status_rows.select("query_id", "status", "message", "n_terms"), "status")
-    nb = stored(_by_expr(req, best).select("query_id", "rank", "word", "similarity"), "neighbors")
-    answered = st.where(F.col("status") == "ok").join(nb, "query_id")
-    others = st.where(F.col("status") != "ok").select(
-        "query_id", "status", "message", F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("word"), F.lit(None).cast("double").alias("similarity"))
-    return answered.select("query_id", "status", "message", "rank", "word", "similarity").unionByName(others)
+    answers = stored(query_log.answer_table(exprs, served), "expression_answers")
+    answered = stored(join_facts(req, answers, "expr"), "answers")
+    stored(answered.select("query_id", "status", "message", "n_terms"), "status")
+    stored(answered.select("query_id", F.inline("neighbors")), "neighbors")
+    return query_log.answer_rows(answered, "query_id")
 
 
 def query_oov_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +149,7 @@ def query_oov_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, served = _inputs(spark, tables_dir)
     status, _ = query_log.expression_status(_log(spark, tables_dir), served)
     oov = status.where(F.col("status") == "oov").select("expr", F.col("missing_word").alias("word"))
-    rows = _by_expr(requests.select("query_id", "expr", "session_id", "asked_at"), oov)
+    rows = _by_expr(spark, tables_dir, requests.select("query_id", "expr", "session_id", "asked_at"), oov)
     return rows.groupBy("word").agg(
         F.count("*").alias("n_queries"), F.countDistinct("session_id").alias("n_sessions"),
         F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked"))
@@ -201,7 +163,7 @@ def query_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     # becomes one row per map task before the join with its status.
     per_expr = req.groupBy("day", "client", "expr").agg(F.count("*").alias("n"))
     status, _ = query_log.expression_status(_log(spark, tables_dir), served)
-    joined = _by_expr(per_expr, status.select("expr", "status"))
+    joined = join_facts(per_expr, status.select("expr", "status"), "expr")
     return joined.groupBy("day", "client", "status").agg(F.sum("n").alias("n_queries"))
 
 
