@@ -45,11 +45,13 @@ def article_count(revisions: DataFrame) -> DataFrame:
     """Rows, distinct revisions, distinct pages, current articles and the
     redirects among them, as one row."""
     names = ["n_rows", "n_revisions", "n_pages", "n_articles", "n_redirects"]
-    content = has_content(F.col("markup"))
     totals = revisions.agg(F.count("*").alias("n_rows"), F.countDistinct("revision_id").alias("n_revisions"))
-    current = current_revisions(revisions).agg(
-        F.count("*").alias("n_pages"), F.count_if(content).alias("n_articles"),
-        F.count_if(content & F.col("redirect_title").isNotNull()).alias("n_redirects"))
+    # Only the two flags are shuffled, not the markup.
+    flags = F.struct(has_content(F.col("markup")).alias("content"), F.col("redirect_title").isNotNull().alias("redirect"))
+    latest = revisions.groupBy("page_id").agg(F.max_by(flags, F.struct("revision_ts", "revision_id")).alias("r"))
+    current = latest.agg(
+        F.count("*").alias("n_pages"), F.count_if("r.content").alias("n_articles"),
+        F.count_if(F.col("r.content") & F.col("r.redirect")).alias("n_redirects"))
 
     def widen(df):
         return df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast("bigint").alias(n) for n in names])
