@@ -42,6 +42,13 @@ def test_equals_replaying_the_list(table):
         assert (r.pattern, r.action, r.blocked) == (best, state.get(best), state.get(best) == "block")
 
 
+def test_paths_keep_their_case(table):
+    urls = ["http://Example.org/Ads/x", "http://example.org/ads/x", "http://NEWS.net/a"]
+    entries = table([("Example.ORG/Ads/", "block", START), ("News.net", "block", START)], "pattern string, action string, dated timestamp")
+    rows = judge_captures(table([(u, START) for u in urls], "url string, fetched_at timestamp"), entries).collect()
+    assert {r.url: r.pattern for r in rows} == {urls[0]: "example.org/Ads/", urls[1]: None, urls[2]: "news.net"}
+
+
 def test_empty_list(table):
     captures = table([("http://a.org/", START)], "url string, fetched_at timestamp")
     assert not judge_captures(captures, table([], "pattern string, action string, dated timestamp")).first().blocked

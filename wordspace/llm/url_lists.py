@@ -34,11 +34,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     An entry holds until the pattern's next one; `remove` only ends what was
     before. Of entries with the same date, `block` wins over `allow` and that
-    over `remove`. Entries lacking pattern, action or date are ignored.
+    over `remove`. Hosts are compared in lower case, paths as they are, as in
+    `url_patterns`. Entries lacking pattern, action or date are ignored.
     """
     weight = F.array_position(F.array(F.lit("remove"), F.lit("allow"), F.lit("block")), F.col("action"))
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substring(F.col("pattern"), F.length(host) + 1, F.length("pattern")))
     dated = (entries.where("pattern is not null and dated is not null and action in ('block', 'allow', 'remove')")
-             .withColumn("weight", weight).groupBy(F.lower("pattern").alias("pattern"), F.col("dated").alias("since"))
+             .withColumn("weight", weight).groupBy(pattern.alias("pattern"), F.col("dated").alias("since"))
              .agg(F.max_by("action", "weight").alias("action")))
     following = F.lead("since").over(Window.partitionBy("pattern").orderBy("since"))
     return dated.withColumn("until", following).where("action != 'remove'")
