@@ -29,6 +29,18 @@ def test_passage_of_short_lines(table):
     assert found[3] == (rows[2][1], [])
 
 
+def test_passage_within_lines_that_differ(table):
+    passage = "One two three four five. Six seven eight nine ten eleven!"
+    rows = [(1, f"Start a. {passage} End a."), (2, f"Start b. {passage} End b.\nlast"), (3, "x y. One two three four five.\nSix seven eight nine ten eleven! z"),
+            (4, f"{passage}\nnew"), (5, "Start c. One two three four five. End c.")]
+    found = run(table, rows, min_words=10)
+    assert found[1] == (rows[0][1], [])
+    assert found[2] == ("Start b. End b.\nlast", [(8, 9 + len(passage))])
+    assert found[3] == ("x y.\n z", [(4, 5 + len(passage))])
+    assert found[4] == ("new", [(0, len(passage))])
+    assert found[5] == (rows[4][1], [])
+
+
 def test_repeats_within_a_document(table):
     text = "\n".join(["same words here"] * 5)
     assert run(table, [(7, text)], min_words=12) == {7: ("same words here", [(16, len(text))])}
