@@ -38,6 +38,13 @@ def test_disguises_exceptions_and_odd_rows(table):
     assert max(found[k] for k in (4, 5, 6, 7)) < 0.3
 
 
+def test_few_labels(table):
+    rows = corpus(60)
+    model = learn_toxicity(table([r[:2] for r in rows], "doc_id long, text string"), table([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    scored = model.score(table([(1, "You blorfhead!"), (2, "river lamp")], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.toxicity >= 0.7 for r in scored} == {1: True, 2: False}
+
+
 def test_without_labels(table):
     texts = table([(1, "a b")], "doc_id long, text string")
     model = learn_toxicity(texts, table([], "doc_id long, toxic int"))

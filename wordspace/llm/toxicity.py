@@ -24,9 +24,10 @@ from wordspace.sources.tables import read_table
 
 #: Labelled texts that the lexicon and the curve are learned from, at most.
 TRAINING_TEXTS = 20_000
-#: A lexicon entry occurs in this many toxic texts, and its share of toxic
-#: texts is this many times its share of the others.
-MIN_TEXTS, MIN_RATIO = 10, 20
+#: A lexicon entry's share of toxic texts is surely this many times its share of
+#: the others: the lower confidence bound of the ratio is taken, `DEVIATIONS`
+#: standard deviations below it. Where too few labels let no term pass, the next ratio counts.
+MIN_RATIOS, DEVIATIONS = (5, 3, 2), 1.64
 LEXICON_SIZE = 20_000
 STEM_LETTERS = range(4, 9)
 THRESHOLD = 0.7
@@ -174,9 +175,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, exceptions: Iterable
         return found.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     ratio = (F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1))
-    telling = counted(candidate_terms).where((F.col("toxic") >= MIN_TEXTS) & (ratio >= MIN_RATIO))
-    rows = telling.orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE).collect() if toxic and clean else []
-    lexicon = choose_lexicon([(r.term, r.toxic, r.clean) for r in rows], toxic, clean)
+    deviation = F.sqrt(1 / (F.col("toxic") + 0.5) - 1 / (toxic + 1) + 1 / (F.col("clean") + 0.5) - 1 / (clean + 1))
+    surely = F.exp(F.log(ratio) - DEVIATIONS * deviation)
+    passed = F.coalesce(*[F.when(surely >= least, least) for least in MIN_RATIOS])
+    telling = counted(candidate_terms).where("toxic > 1").withColumn("passed", passed).where("passed is not null")
+    rows = telling.orderBy(F.desc("passed"), F.desc("toxic"), "term").limit(LEXICON_SIZE).collect() if toxic and clean else []
+    lexicon = choose_lexicon([(r.term, r.toxic, r.clean) for r in rows if r.passed == rows[0].passed], toxic, clean)
 
     def phrases(text: str) -> set[str]:
         if not matchers:
