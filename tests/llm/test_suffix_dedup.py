@@ -41,6 +41,23 @@ def test_equals_all_strings(table, monkeypatch, segment):
     assert sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept), len(r.removed)) for r in found) == expected(rows, 40)
 
 
+def test_common_passage_in_many_surroundings(table, monkeypatch):
+    compare = suffix_dedup._spans
+
+    def compare_few(group, length, tables):
+        assert max(Counter(suffix[: length - length // 2 + 1] for suffix, _ in group).values()) <= 30
+        return compare(group, length, tables)
+
+    monkeypatch.setattr(suffix_dedup, "_spans", compare_few)
+    monkeypatch.setattr(suffix_dedup, "MOST_ALIKE", 30, raising=False)
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdé \n", k=70))
+    rows = [(i + 1, "".join(rng.choices("abcdé ", k=60)) + passage + "".join(rng.choices("abcdé ", k=60))) for i in range(90)]
+    rows += [(i + 100, text[20:]) for i, text in rows[:5]] + [(200, "a" * 300), (201, rows[7][1]), (None, passage)]
+    found = without_repeated_strings(table([(*r, 1) for r in rows], "doc_id long, text string, row int"), 40).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept), len(r.removed)) for r in found) == expected(rows, 40)
+
+
 def test_merge_gives_order_and_common_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(1, 12))) for _ in range(rng.randrange(30))) for _ in range(7)]

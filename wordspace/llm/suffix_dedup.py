@@ -9,6 +9,9 @@ sorted runs in which each suffix names only the bytes that it doesn't share
 with the one before it, and a loser tree that remembers common prefixes merges
 the runs. Suffixes that agree far enough are then compared with the bytes
 before them, for every string that lies over the anchor.
+
+Where very many anchors have the same next bytes, their surroundings would all
+meet in one task. There, the hashes of the strings themselves are counted.
 """
 
 from __future__ import annotations
@@ -22,11 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordspace.llm import hashing
+from wordspace.session import cut_lineage
 from wordspace.sources.tables import read_table
 
 LENGTH = 400
 #: Bytes that are hashed to choose anchors, and bytes of a text looked at in one go.
 SEED, SEGMENT = 16, 1 << 19
+#: Anchors with the same next bytes that one task may compare; each takes about 7 KB.
+MOST_ALIKE = 20_000
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -181,7 +187,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     anchored = documents.select("row", "text").mapInArrow(follow, "row long, next long, times long")
     repeated = anchored.withColumn("all", F.sum("times").over(Window.partitionBy("next"))).where("all > 1")
-    wanted = repeated.groupBy("row").agg(F.collect_set("next").alias("wanted"))
+    wanted = cut_lineage(repeated.groupBy("row").agg(F.collect_set(F.when(F.col("all") <= MOST_ALIKE, F.col("next"))).alias("wanted"),
+                                                     F.collect_set(F.when(F.col("all") > MOST_ALIKE, F.col("next"))).alias("common")))
     parts = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def runs(batches):
@@ -219,8 +226,55 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(spans, columns=["row", "start", "end"], dtype="int64")
 
     run = "part int, shared array<int>, tails array<binary>, before array<binary>, rows array<array<long>>, places array<array<long>>"
-    return (documents.select("row", "text").join(wanted, "row").mapInArrow(runs, run)
-            .groupBy("part").applyInPandas(merge, "row long, start long, end long"))
+    spans = (documents.select("row", "text").join(wanted.where(F.size("wanted") > 0).drop("common"), "row").mapInArrow(runs, run)
+             .groupBy("part").applyInPandas(merge, "row long, start long, end long"))
+    common = wanted.where(F.size("common") > 0).drop("wanted")
+    return spans if common.isEmpty() else spans.union(_counted_spans(documents.select("row", "text").join(common, "row"), length))
+
+
+def _strings_over(text: np.ndarray, common: np.ndarray, length: int, tables: hashing.Tables) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all strings of a text that lie over an anchor with one of the given next bytes."""
+    at, after, sums = anchors(text, length, tables)
+    at, count = at[np.isin(after, common)], max(0, len(text) - length + 1)
+    edges = np.zeros(count + 1, np.int64)
+    np.add.at(edges, np.minimum(np.maximum(at - length // 2 + 1, 0), count), 1)
+    np.add.at(edges, np.minimum(at + 1, count), -1)
+    starts = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+    return starts, hashing.mix((sums[starts + length] - sums[starts]) * tables.inverse[starts])
+
+
+def _counted_spans(documents: DataFrame, length: int) -> DataFrame:
+    """Repeated byte ranges around the anchors in `common`, from a count of every string over them.
+
+    Counts are combined before the shuffle, so a string that is everywhere
+    costs little. Only strings that occur once go back to their texts.
+    """
+    def strings(batches):
+        tables = hashing.hash_tables()
+        for batch in batches:
+            owners, common = batch["row"].to_numpy(), batch["common"].to_pylist()
+            for row, offset, text in _segments(batch, length):
+                starts, found = _strings_over(text, np.array(common[row], np.int64).view(np.uint64), length, tables)
+                found, first, times = np.unique(found, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times), pa.array(np.full(len(found), owners[row])),
+                                                  pa.array(offset + starts[first])], ["string", "times", "row", "start"])
+
+    def spans(batches):
+        tables = hashing.hash_tables()
+        for batch in batches:
+            owners, common, single = batch["row"].to_numpy(), batch["common"].to_pylist(), batch["single"].to_pylist()
+            for row, offset, text in _segments(batch, length):
+                starts, _ = _strings_over(text, np.array(common[row], np.int64).view(np.uint64), length, tables)
+                starts = np.setdiff1d(starts + offset, np.array(single[row] or [], np.int64))
+                if len(starts):
+                    breaks = np.flatnonzero(np.diff(starts) > 1)
+                    first, last = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), owners[row])), pa.array(first), pa.array(last + length)], ["row", "start", "end"])
+
+    single = (documents.mapInArrow(strings, "string long, times long, row long, start long")
+              .groupBy("string").agg(F.sum("times").alias("times"), F.min("row").alias("row"), F.min("start").alias("start"))
+              .where("times = 1").groupBy("row").agg(F.collect_list("start").alias("single")))
+    return documents.join(single, "row", "left").select("row", "text", "common", "single").mapInArrow(spans, "row long, start long, end long")
 
 
 def run_row(part: int, shared: list[int], ordered: list[tuple]) -> pa.RecordBatch:
