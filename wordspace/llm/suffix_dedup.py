@@ -249,27 +249,38 @@ def _counted_spans(documents: DataFrame, length: int) -> DataFrame:
     Counts are combined before the shuffle, so a string that is everywhere
     costs little. Only strings that occur once go back to their texts.
     """
+    def counted(held):
+        found, owners, starts = (np.concatenate(column) for column in zip(*held, strict=True))
+        found, first, times = np.unique(found, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (found, times, owners[first], starts[first])], ["string", "times", "row", "start"])
+
     def strings(batches):
         tables = hashing.hash_tables()
         for batch in batches:
-            owners, common = batch["row"].to_numpy(), batch["common"].to_pylist()
+            owners, common, held, size = batch["row"].to_numpy(), batch["common"].to_pylist(), [], 0
             for row, offset, text in _segments(batch, length):
                 starts, found = _strings_over(text, np.array(common[row], np.int64).view(np.uint64), length, tables)
-                found, first, times = np.unique(found, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times), pa.array(np.full(len(found), owners[row])),
-                                                  pa.array(offset + starts[first])], ["string", "times", "row", "start"])
+                held.append((found.view(np.int64), np.full(len(found), owners[row]), offset + starts))
+                size += len(found)
+                if size > 500_000:
+                    yield counted(held)
+                    held, size = [], 0
+            if held:
+                yield counted(held)
 
     def spans(batches):
         tables = hashing.hash_tables()
         for batch in batches:
-            owners, common, single = batch["row"].to_numpy(), batch["common"].to_pylist(), batch["single"].to_pylist()
+            owners, common, single, held = batch["row"].to_numpy(), batch["common"].to_pylist(), batch["single"].to_pylist(), []
             for row, offset, text in _segments(batch, length):
                 starts, _ = _strings_over(text, np.array(common[row], np.int64).view(np.uint64), length, tables)
                 starts = np.setdiff1d(starts + offset, np.array(single[row] or [], np.int64))
                 if len(starts):
                     breaks = np.flatnonzero(np.diff(starts) > 1)
                     first, last = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), owners[row])), pa.array(first), pa.array(last + length)], ["row", "start", "end"])
+                    held.append((np.full(len(first), owners[row]), first, last + length))
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*held, strict=True)], ["row", "start", "end"])
 
     single = (documents.mapInArrow(strings, "string long, times long, row long, start long")
               .groupBy("string").agg(F.sum("times").alias("times"), F.min("row").alias("row"), F.min("start").alias("start"))
