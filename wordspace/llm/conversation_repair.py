@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,7 +48,6 @@ class Turn(NamedTuple):
     fault: str | None
 
 
-@cache
 def steps(initial: str, fault: str | None) -> list[tuple[str, str, int, str]]:
     """(state before, state after, cost, edits) of all useful ways to take one row.
 
@@ -69,6 +67,10 @@ def steps(initial: str, fault: str | None) -> list[tuple[str, str, int, str]]:
     return ways
 
 
+#: The ways for every initial (any other is "") and fault.
+STEPS = {(i, f): steps(i, f) for i in ("s", "u", "a", "") for f in ("blank", "duplicate", "truncated", None)}
+
+
 class Node:
     """The edits of one row on some way; `heirs` are the nodes that still refer to it."""
 
@@ -96,7 +98,7 @@ class Repair:
     def take(self, row: Turn) -> Iterator[tuple[str, Turn | None]]:
         """Go on by one row; returns the edits that are now final."""
         best: dict[str, tuple] = {}
-        for before, after, cost, edits in steps(row.role[:1], row.fault):
+        for before, after, cost, edits in STEPS[row.role[:1] if row.role[:1] in NEXT else "", row.fault]:
             if before in self.survivors:
                 spent, rank, _ = self.survivors[before]
                 way = (spent + cost, rank, edits, before)
