@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ ORDER = 2
 #: Taken off every count of a word after a state, for words not seen there.
 DISCOUNT = 0.75
 #: Tokens in a shard of texts, and n-grams whose counts one task adds up.
-SHARD_TOKENS, PART_KEYS = 1 << 21, 1 << 22
+SHARD_TOKENS, PART_KEYS = 1 << 20, 1 << 21
 #: Stands for the end of a text, and for the place before its first word.
 END = np.uint64(0x5DEECE66D1CE4E5B)
 
@@ -65,8 +66,11 @@ class Shard:
             runs = np.zeros(len(self.tokens), np.uint64)
             runs[width - 1 :] = hashing.run_hashes(self.tokens, width)
             found.append(np.where(depth >= width - 1, runs, END))
-        keys, places = np.unique(np.concatenate(found), return_inverse=True)
-        return keys, np.split(places, self.order)
+        places, keys = pd.factorize(np.concatenate(found))
+        order = np.argsort(keys)
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.arange(len(keys))
+        return keys[order], np.split(rank[places], self.order)
 
     def counted(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all n-grams, and how often each occurs in the rows to train on."""
@@ -152,7 +156,7 @@ def _added(requests: DataFrame) -> DataFrame:
     def added(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]]
         counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows["counts"]])
-        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        places, _ = pd.factorize(np.concatenate(keys))
         totals = np.bincount(places, counts).astype(np.int64)
         counted = np.flatnonzero(counts)[::-1]
         first = np.full(len(totals), -1)
