@@ -141,11 +141,21 @@ def _corpus_size(documents: DataFrame) -> tuple[int, int, int]:
     return tuple(int(n or 0) for n in size)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, as equal bytes in a row compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(packed: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _parted(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
     """A shard's sorted keys and their counts, cut into `parts` parts of the hash range."""
     edges = np.array([part * (1 << 64) // parts for part in range(1, parts)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    found = [(n, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    found = [(n, _packed(keys[a:b]), _packed(counts[a:b].astype(np.uint32))) for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
     part, keys, counts = zip(*found, strict=True) if found else ((), (), ())
     return pa.table([pa.array(part, pa.int32()), pa.array([shard.as_py()] * len(part), pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
                     ["part", "shard", "keys", "counts"])
@@ -154,8 +164,8 @@ def _parted(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray, parts: int)
 def _added(requests: DataFrame) -> DataFrame:
     """For each shard's keys, in their order: twice the count over all shards, plus 1 in the first shard that counted one."""
     def added(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows["counts"]])
+        keys = [_unpacked(k, np.uint64) for k in rows["keys"]]
+        counts = np.concatenate([_unpacked(c, np.uint32) for c in rows["counts"]])
         places, _ = pd.factorize(np.concatenate(keys))
         totals = np.bincount(places, counts).astype(np.int64)
         counted = np.flatnonzero(counts)[::-1]
@@ -164,14 +174,14 @@ def _added(requests: DataFrame) -> DataFrame:
         answers = 2 * totals[places]
         answers[first[first >= 0]] += 1
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"part": rows["part"], "shard": rows["shard"], "answers": pa.array([a.tobytes() for a in np.split(answers, cuts)], pa.binary())})
+        return pa.table({"part": rows["part"], "shard": rows["shard"], "answers": pa.array([_packed(a) for a in np.split(answers, cuts)], pa.binary())})
 
     return requests.groupBy("part").applyInArrow(added, "part int, shard int, answers binary")
 
 
 def _joined(answers: pa.Table) -> np.ndarray:
     """A shard's answers in the order of its keys."""
-    parts = [np.frombuffer(a.as_py(), np.int64) for a in answers.sort_by("part")["answers"]]
+    parts = [_unpacked(a, np.int64) for a in answers.sort_by("part")["answers"]]
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
