@@ -33,7 +33,7 @@ ORDER = 2
 #: Taken off every count of a word after a state, for words not seen there.
 DISCOUNT = 0.75
 #: Tokens in a shard of texts, and n-grams whose counts one task adds up.
-SHARD_TOKENS, PART_KEYS = 1 << 20, 1 << 21
+SHARD_TOKENS, PART_KEYS = 3 << 19, 1 << 21
 #: Stands for the end of a text, and for the place before its first word.
 END = np.uint64(0x5DEECE66D1CE4E5B)
 
@@ -152,10 +152,10 @@ def _unpacked(packed: pa.Scalar, kind: type) -> np.ndarray:
 
 
 def _parted(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """A shard's sorted keys and their counts, cut into `parts` parts of the hash range."""
+    """A shard's sorted keys, as steps from one to the next, and their counts, cut into `parts` parts of the hash range."""
     edges = np.array([part * (1 << 64) // parts for part in range(1, parts)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    found = [(n, _packed(keys[a:b]), _packed(counts[a:b].astype(np.uint32))) for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    found = [(n, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b].astype(np.uint32))) for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
     part, keys, counts = zip(*found, strict=True) if found else ((), (), ())
     return pa.table([pa.array(part, pa.int32()), pa.array([shard.as_py()] * len(part), pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
                     ["part", "shard", "keys", "counts"])
@@ -164,7 +164,7 @@ def _parted(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray, parts: int)
 def _added(requests: DataFrame) -> DataFrame:
     """For each shard's keys, in their order: twice the count over all shards, plus 1 in the first shard that counted one."""
     def added(rows: pa.Table) -> pa.Table:
-        keys = [_unpacked(k, np.uint64) for k in rows["keys"]]
+        keys = [np.cumsum(_unpacked(k, np.uint64)) for k in rows["keys"]]
         counts = np.concatenate([_unpacked(c, np.uint32) for c in rows["counts"]])
         places, _ = pd.factorize(np.concatenate(keys))
         totals = np.bincount(places, counts).astype(np.int64)
