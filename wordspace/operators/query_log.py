@@ -69,6 +69,16 @@ def query_terms(word_queries: DataFrame) -> DataFrame:
     return expression_terms(parse_expressions(req), "query_id")
 
 
+def requests_per_word(word_queries: DataFrame) -> DataFrame:
+    """How many requests name each word: ``word, n_requests``.
+
+    Requests are counted per expression first, so each expression is parsed once.
+    """
+    asked = distinct_requests(word_queries.select("query_id", "expr")).groupBy("expr").agg(F.count("*").alias("n"))
+    words = F.array_distinct(F.concat("positive", "negative"))
+    return parse_expressions(asked).select(F.explode(words).alias("word"), "n").groupBy("word").agg(F.sum("n").alias("n_requests"))
+
+
 def missing_words(terms: DataFrame, served: DataFrame, key: str) -> DataFrame:
     """First unknown word per ``key``: positives by pos, then negatives by pos."""
     unknown = join_facts(terms, served.select("word"), "word", "left_anti")

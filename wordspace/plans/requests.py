@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordspace.functions.times import utc_date
-from wordspace.operators import query_log, similarity
+from wordspace.operators import query_log, similarity, spelling
 from wordspace.operators.common_keys import common_keys, join_facts
 from wordspace.operators.vectors import nonzero, served_vectors
 from wordspace.session import new_work_dir
@@ -54,6 +54,16 @@ def missing_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _by_expr(spark, tables_dir, req, missing).select("query_id", "word")
 
 
+def suggest_known_words(spark: SparkSession, tables_dir: str, distance: int = 2, n: int = 5) -> DataFrame:
+    """For every unknown word of the request log, the served words closest in spelling."""
+    asked = query_log.requests_per_word(read_table(spark, tables_dir, "word_queries")).persist()
+    served = served_vectors(read_table(spark, tables_dir, "word_vectors")).select(
+        "word", (nonzero(F.col("vector")) & (F.col("word") != "")).alias("offered")).persist()
+    unknown = asked.join(served, "word", "left_anti")
+    offered = served.where("offered").join(asked, "word", "left").select("word", F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
+    return spelling.suggestions(unknown, offered, distance, n)
+
+
 def lookup_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed term of every request with its served vector."""
     requests, served = _inputs(spark, tables_dir)
