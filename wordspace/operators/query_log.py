@@ -69,14 +69,20 @@ def query_terms(word_queries: DataFrame) -> DataFrame:
     return expression_terms(parse_expressions(req), "query_id")
 
 
+def requests_per_expression(word_queries: DataFrame) -> DataFrame:
+    """Parsed expressions with their distinct words and number of requests: ``expr, words, n``."""
+    asked = distinct_requests(word_queries.select("query_id", "expr")).groupBy("expr").agg(F.count("*").alias("n"))
+    words = F.array_distinct(F.concat("positive", "negative")).alias("words")
+    return parse_expressions(asked).where("positive is not null").select("expr", words, "n")
+
+
 def requests_per_word(word_queries: DataFrame) -> DataFrame:
     """How many requests name each word: ``word, n_requests``.
 
     Requests are counted per expression first, so each expression is parsed once.
     """
-    asked = distinct_requests(word_queries.select("query_id", "expr")).groupBy("expr").agg(F.count("*").alias("n"))
-    words = F.array_distinct(F.concat("positive", "negative"))
-    return parse_expressions(asked).select(F.explode(words).alias("word"), "n").groupBy("word").agg(F.sum("n").alias("n_requests"))
+    return (requests_per_expression(word_queries).select(F.explode("words").alias("word"), "n")
+            .groupBy("word").agg(F.sum("n").alias("n_requests")))
 
 
 def missing_words(terms: DataFrame, served: DataFrame, key: str) -> DataFrame:

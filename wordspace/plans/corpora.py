@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspace.functions import text as T
-from wordspace.operators import articles, corpus, crawl
-from wordspace.session import new_work_dir
+from wordspace.operators import article_vectors, articles, corpus, crawl
+from wordspace.operators.vectors import served_vectors
+from wordspace.session import cut_lineage, new_work_dir
 from wordspace.sources.crawl_index import read_crawl_index
 from wordspace.sources.tables import read_table
 
@@ -132,3 +133,15 @@ def ingest_crawl_index(spark: SparkSession, index_path: str, out_dir: str | None
     good.dropDuplicates(["capture_id"]).select(*crawl.CAPTURE_COLUMNS).write.mode("overwrite").parquet(
         f"{out_dir}/captures")
     return spark.read.parquet(f"{out_dir}/captures")
+
+
+def related_articles(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The five articles closest in meaning to every article, by the vectors of their words."""
+    revisions = read_table(spark, tables_dir, "wiki_revisions").select(*articles.REVISION_COLUMNS)
+    # Words, titles and the count of articles come from the same texts: store them once.
+    current = articles.article_filter(revisions).where("redirect_title is null")
+    texts = cut_lineage(current.select("page_id", "title", T.tokenize(T.article_plain_text(F.col("title"), F.col("markup"))).alias("tokens")))
+    served = served_vectors(read_table(spark, tables_dir, "word_vectors"))
+    found = article_vectors.related_articles(texts.select("page_id", "tokens"), served, n)
+    titles = texts.select(F.col("page_id").alias("related_page_id"), F.col("title").alias("related_title"))
+    return found.join(titles, "related_page_id").select("page_id", "rank", "related_page_id", "related_title", "similarity")
