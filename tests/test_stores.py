@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -47,16 +48,50 @@ def test_load_or_compute(spark):
     assert len(calls) == 3
 
 
+def keyed(spark, *rows):
+    return spark.createDataFrame(rows, "k long, v string")
+
+
+def files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_upserts_touch_only_their_buckets(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    table = store.VersionedTable(spark, root, buckets=16)
+    assert table.upsert(keyed(spark), "k", ["v"]) is None
+    table.upsert(keyed(spark, *((n, "a") for n in range(200)), (None, "a")), "k", ["v"])
+    before = files(root)
+    table = store.VersionedTable(spark, root, buckets=5)  # a stored table keeps its buckets
+    now = table.upsert(keyed(spark, (7, "b"), (7, "c"), (3, "A")), "k", ["v"])
+    assert {r.k: r.v for r in now.collect()} == {n: "c" if n == 7 else "a" for n in [*range(200), None]}
+    added = files(root).keys() - before.keys()
+    assert all(files(root)[name] == time for name, time in before.items())
+    assert 1 <= len({Path(name).parent for name in added}) <= 2
+    for value in "def":
+        now = table.upsert(keyed(spark, (7, value)), "k", ["v"])
+    assert now.where("k = 7").first().v == "f" and now.count() == 201
+    assert sorted(map(len, table.copies().values()))[-1] == 2  # the current copy and the one before
+
+
+def test_other_runs_files_stay(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    table = store.VersionedTable(spark, root, buckets=1)
+    table.upsert(keyed(spark, (1, "a")), "k", ["v"])
+    monkeypatch.setattr(store, "_written", set())
+    for value in "bcd":
+        table.upsert(keyed(spark, (1, value)), "k", ["v"])
+    assert table.copies() == {"0-of-1": [1, 3, 4]}
+
+
 def test_unfinished_version_is_ignored(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     table = store.VersionedTable(spark, root)
-    table.commit(spark.createDataFrame([(1, "a")], "k long, v string"))
+    table.upsert(keyed(spark, (1, "a")), "k", ["v"])
     # A writer stopped half-way leaves a version folder without its marker.
-    spark.createDataFrame([(9, "partial")], "k long, v string").write.parquet(f"{root}/v=2")
-    import os
-    os.remove(f"{root}/v=2/_SUCCESS")
+    bucket = next(iter(table.copies()))
+    keyed(spark, (9, "partial")).write.parquet(f"{root}/v=2/bucket={bucket}")
     assert table.versions() == [1]
     assert [tuple(r) for r in table.current().collect()] == [(1, "a")]
-    merged = store.merge_latest(table.current(), spark.createDataFrame([(1, "b")], "k long, v string"), "k", ["v"])
-    assert [tuple(r) for r in table.commit(merged).collect()] == [(1, "b")]
+    assert [tuple(r) for r in table.upsert(keyed(spark, (1, "b")), "k", ["v"]).collect()] == [(1, "b")]
     assert table.versions() == [1, 2]

@@ -22,13 +22,12 @@ def publish_batch(spark: SparkSession, exports: DataFrame, store_dir: str) -> Da
     """
     marked = V.with_reason(exports.select("vec_id", "word", "vector", "exported_at"))
     marked = cut_lineage(marked)
-    quarantine = store.VersionedTable(spark, f"{store_dir}/quarantine")
     bad = marked.where(F.col("reason").isNotNull()).select("vec_id", "word", "reason")
-    quarantine.commit(store.merge_latest(quarantine.current(), bad, "vec_id", ["reason"]))
-    served = store.VersionedTable(spark, f"{store_dir}/served")
+    store.VersionedTable(spark, f"{store_dir}/quarantine").upsert(bad, "vec_id", ["reason"])
     valid = V.latest_per_word(marked.where(F.col("reason").isNull()).select(
         "word", "vec_id", "vector", "exported_at"))
-    return served.commit(store.merge_latest(served.current(), valid, "word", ["exported_at", "vec_id"]))
+    served = store.VersionedTable(spark, f"{store_dir}/served").upsert(valid, "word", ["exported_at", "vec_id"])
+    return valid if served is None else served
 
 
 def publish_vectors(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

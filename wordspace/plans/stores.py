@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspace.operators.articles import REVISION_COLUMNS, has_content
-from wordspace.sources.store import VersionedTable, merge_latest
+from wordspace.sources.store import VersionedTable
 
 
 def refresh_article_store(spark: SparkSession, revisions: DataFrame, store_dir: str) -> DataFrame:
@@ -18,10 +18,6 @@ def refresh_article_store(spark: SparkSession, revisions: DataFrame, store_dir:
     batch twice changes nothing.  A stopped run leaves the last committed
     version in place.  Returns the new store.
     """
-    table = VersionedTable(spark, store_dir)
-    current = table.current()
-    if current is not None:
-        current = current.drop("is_article")
-    merged = merge_latest(current, revisions.select(*REVISION_COLUMNS), "page_id",
-                          ["revision_ts", "revision_id"])
-    return table.commit(merged.withColumn("is_article", has_content(F.col("markup"))))
+    rows = revisions.select(*REVISION_COLUMNS, has_content(F.col("markup")).alias("is_article"))
+    stored = VersionedTable(spark, store_dir).upsert(rows, "page_id", ["revision_ts", "revision_id"])
+    return rows if stored is None else stored

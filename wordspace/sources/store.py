@@ -1,8 +1,10 @@
-"""Stored tables that are replaced by whole versions, and a result cache.
+"""Stored tables that are kept up to date by upserts, and a result cache.
 
-A versioned table lives in ``<root>/v=<n>``; a version counts once its
-``_SUCCESS`` marker exists, so a stopped writer leaves the previous version
-current and a rerun simply writes the next one.
+A table's rows are dealt into buckets by key.  A version lives in
+``<root>/v=<n>`` and holds only the buckets that its upsert touched; the
+current table is the latest copy of each bucket.  A version counts once its
+``_SUCCESS`` marker exists, so a stopped writer leaves the table as it was and
+a rerun simply writes the version again.
 """
 
 from __future__ import annotations
@@ -38,34 +40,74 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+# Buckets of a new table. An upsert rewrites a bucket if it holds one of its keys.
+BUCKETS = 64
+# Versions that this process wrote; it deletes no other files.
+_written: set[str] = set()
+
+
 class VersionedTable:
-    """A Parquet table replaced by whole versions under one root folder."""
+    """A Parquet table that is changed by upserts, bucket by bucket.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` counts for a new table only; a stored one keeps its number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def _folders(self, path: str, prefix: str) -> list[str]:
+        fs, p = _fs(self.spark, path)
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit() and committed(
-                    self.spark, f"{self.root}/{name}"):
-                found.append(int(name[2:]))
-        return sorted(found)
+        """Numbers of all finished versions."""
+        found = [int(v) for v in self._folders(self.root, "v=") if v.isdigit()]
+        return sorted(v for v in found if committed(self.spark, f"{self.root}/v={v}"))
+
+    def copies(self) -> dict[str, list[int]]:
+        """The versions that hold a copy of each bucket, oldest first."""
+        found: dict[str, list[int]] = {}
+        for version in self.versions():
+            for bucket in self._folders(f"{self.root}/v={version}", "bucket="):
+                found.setdefault(bucket, []).append(version)
+        return found
+
+    def _read(self, latest: dict[str, int]) -> DataFrame | None:
+        paths = [f"{self.root}/v={version}/bucket={bucket}" for bucket, version in sorted(latest.items())]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        return self.spark.read.parquet(f"{self.root}/v={nxt}")
+        """The whole table, or null before its first row."""
+        return self._read({bucket: held[-1] for bucket, held in self.copies().items()})
+
+    def upsert(self, batch: DataFrame, key: str, order: list[str]) -> DataFrame | None:
+        """Merge a batch by :func:`merge_latest` and return the new table.
+
+        Only buckets that hold a key of the batch are read and written.  Of
+        the copies that this process wrote, those no longer current, nor so
+        before this upsert, are deleted.
+        """
+        copies = self.copies()
+        buckets = int(next(iter(copies)).split("-of-")[1]) if copies else self.buckets
+        bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+        touched = {row[0] for row in batch.select(bucket).distinct().collect()}
+        if not touched:
+            return self.current()
+        stored = self._read({b: held[-1] for b, held in copies.items() if b in touched})
+        number = max(self.versions(), default=0) + 1
+        path = f"{self.root}/v={number}"
+        merged = merge_latest(stored, batch, key, order).withColumn("bucket", bucket)
+        # Rebalancing splits large buckets over several tasks and files.
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        _written.add(path)
+        for b in touched:
+            for version in copies.get(b, [])[:-1]:
+                if f"{self.root}/v={version}" in _written:
+                    delete_own(self.spark, f"{self.root}/v={version}/bucket={b}")
+        return self.current()
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordspace.functions.text import tokenize
 from wordspace.operators.crawl import CAPTURE_COLUMNS, page_text, parse_captures
-from wordspace.sources.store import VersionedTable, merge_latest
+from wordspace.sources.store import VersionedTable
 from wordspace.streaming.common import run_available
 
 
@@ -46,8 +46,9 @@ def start_word_counts(pages: DataFrame, sink: str, checkpoint: str, domain: str
     counts = distinct.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, f"{sink}/counts")
-        table.commit(merge_latest(table.current(), batch.select("word", "n"), "word", ["n"]))
+        changed = batch.select("word", "n").persist()  # read twice, and counted only once
+        VersionedTable(batch.sparkSession, f"{sink}/counts").upsert(changed, "word", ["n"])
+        changed.unpersist()
 
     return run_available(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint,
                          pages.sparkSession, state_partitions)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordspace.operators.articles import REVISION_COLUMNS, has_content
 from wordspace.operators.vectors import with_reason
-from wordspace.sources.store import VersionedTable, merge_latest
+from wordspace.plans.stores import refresh_article_store
+from wordspace.sources.store import VersionedTable
 from wordspace.streaming.common import batch_path, run_available
 
 
@@ -30,8 +30,7 @@ def start_vector_upserts(exports: DataFrame, sink: str, checkpoint: str, dim: in
         (marked.where(F.col("reason").isNotNull()).select("vec_id", "word", "reason")
          .write.mode("overwrite").parquet(batch_path(f"{sink}/quarantine", batch_id)))
         valid = marked.where(F.col("reason").isNull()).select("word", "vec_id", "vector", "exported_at")
-        table = VersionedTable(spark, f"{sink}/served")
-        table.commit(merge_latest(table.current(), valid, "word", ["exported_at", "vec_id"]))
+        VersionedTable(spark, f"{sink}/served").upsert(valid, "word", ["exported_at", "vec_id"])
         marked.unpersist()
 
     return run_available(exports.writeStream.foreachBatch(handle), checkpoint, exports.sparkSession,
@@ -44,14 +43,7 @@ def start_article_updates(revisions: DataFrame, sink: str, checkpoint: str, stat
     Older revisions arriving late lose the merge; repeats change nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, f"{sink}/articles")
-        current = table.current()
-        if current is not None:
-            current = current.drop("is_article")
-        merged = merge_latest(current, batch.select(*REVISION_COLUMNS), "page_id",
-                              ["revision_ts", "revision_id"])
-        table.commit(merged.withColumn("is_article", has_content(F.col("markup"))))
+        refresh_article_store(batch.sparkSession, batch, f"{sink}/articles")
 
     return run_available(revisions.writeStream.foreachBatch(handle), checkpoint, revisions.sparkSession,
                          state_partitions)
