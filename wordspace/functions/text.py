@@ -85,6 +85,8 @@ def decode_numeric_entities(text: Column) -> Column:
     pieces are decoded and all pieces joined again.  Entities naming no valid
     character are left as written.
     """
+    # Look-behind takes no pattern of unlimited length, so very long runs of zeros go first.
+    text = F.regexp_replace(text, "(&#[xX]?)0{40,}(?=[0-9a-fA-F]{1,7};)", "$1")
     dec = "&#0{0,40}[0-9]{1,7};"
     hexa = "&#[xX]0{0,40}[0-9a-fA-F]{1,6};"
     cut = f"(?={dec})|(?={hexa})|(?<={dec})|(?<={hexa})"
@@ -126,16 +128,41 @@ def decode_entities(text: Column, names: list[tuple[str, str]]) -> Column:
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
-def remove_nested(text: Column, opening: str, closing: str, innermost: str) -> Column:
-    """Remove bracketed parts, innermost first, in as many passes as the text nests them."""
+def _passes(text: Column, opening: str, closing: str) -> Column:
+    """An array with an element for each level that the text nests its brackets."""
     def count(state: Column, mark: Column) -> Column:
         depth = F.greatest(F.lit(0), state["depth"] + F.when(mark.rlike(opening), 1).otherwise(-1))
         return F.struct(depth.alias("depth"), F.greatest(state["deepest"], depth).alias("deepest"))
 
     marks = F.regexp_extract_all(text, F.lit(f"{opening}|{closing}"), F.lit(0))
     deepest = F.aggregate(marks, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")), count)["deepest"]
-    passes = F.when(deepest > 0, F.sequence(F.lit(1), deepest)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(passes, text, lambda t, _: F.regexp_replace(t, innermost, ""))
+    return F.when(deepest > 0, F.sequence(F.lit(1), deepest)).otherwise(F.array().cast("array<int>"))
+
+
+def remove_nested(text: Column, opening: str, closing: str, innermost: str) -> Column:
+    """Remove bracketed parts, innermost first, in as many passes as the text nests them."""
+    return F.aggregate(_passes(text, opening, closing), text, lambda t, _: F.regexp_replace(t, innermost, ""))
+
+
+# The inside of a link that holds no other link: text, [...] parts and lone
+# brackets. A ] just before the link's end closes no part.
+_IN_LINK = r"(?:[^\[\]]++|\[[^\[\]]*+\](?!\](?!\]))|\[(?!\[)|\](?!\]))*+"
+_FILE = r"\s*+(?:file|image|category)\s*+:"
+
+
+def remove_file_links(text: Column) -> Column:
+    """Remove file, image and category links with their captions.
+
+    Captions may hold links to any depth. Each pass removes the file links
+    without any, then reduces the innermost other links to their labels, as
+    happens to all of them in the end.
+    """
+    def one_level(t: Column, _: Column) -> Column:
+        t = F.regexp_replace(t, rf"(?i)\[\[{_FILE}{_IN_LINK}\]\]", "")
+        return F.regexp_replace(t, rf"(?i)\[\[(?!{_FILE})(?:[^\[\]|]*+\|)?([^\[\]]*+)\]\]", "$1")
+
+    nested = F.aggregate(_passes(text, r"\[\[", r"\]\]"), text, one_level)
+    return F.when(text.rlike(rf"(?i)\[\[{_FILE}"), nested).otherwise(text)
 
 
 def markup_to_text(markup: Column) -> Column:
@@ -151,8 +178,7 @@ def markup_to_text(markup: Column) -> Column:
     t = F.regexp_replace(t, "(?is)<ref\\b[^>]*>.*?</ref\\s*>", "")
     t = remove_nested(t, r"\{\{", r"\}\}", r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}")
     t = remove_nested(t, r"\{\|", r"\|\}", r"\{\|(?:[^{|]++|\{(?!\|)|\|(?!\}))*+\|\}")
-    t = F.regexp_replace(t, r"(?i)\[\[\s*+(?:file|image|category)\s*+:"
-                            r"(?:[^\[\]]++|\[\[[^\[\]]*+\]\]|\[[^\[\]]*+\])*+\]\]", "")
+    t = remove_file_links(t)
     t = F.regexp_replace(t, "\\[\\[(?:[^\\[\\]|]*\\|)?([^\\[\\]]*)\\]\\]", "$1")
     t = F.regexp_replace(t, "\\[https?://[^\\s\\]]*\\s+([^\\]]*)\\]", "$1")
     t = F.regexp_replace(t, "https?://[^\\s<>\\[\\]{}|\"]+", "")
