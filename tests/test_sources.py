@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from wordspace.sources import layout_csv, vectors_csv
-from wordspace.sources.wiki_dump import read_wiki_dump
+from wordspace.sources.wiki_dump import broken_pages, read_wiki_dump
 
 # Made-up words that need quoting, plus look-alikes of null and NaN.
 ODD_WORDS = ["plain", "a,b", 'say "hi"', "line\nbreak", "cr\rword", "", "null", "NaN", " padded "]
@@ -112,3 +112,14 @@ def test_crawl_index_ingest(spark):
     assert got[5].http_status is None and got[5].is_html is False and got[5].languages == "nld,eng"
     bad = {r.capture_id: r.problem for r in spark.read.parquet(d + "/out/quarantine").collect()}
     assert bad == {2: "bad_host", 3: "bad_capture_ts", 4: "bad_capture_ts"}
+
+
+def test_broken_pages_are_set_aside(spark):
+    # Made-up pages: one is fine, one has a mismatched tag, one a word for an id.
+    good = "<page><title>A</title><ns>0</ns><id>1</id><revision><id>2</id><text>x</text></revision></page>"
+    bad = ["<page><title>B</titl><ns>0</ns><id>3</id></page>", "<page><title>C</title><ns>0</ns><id>three</id></page>"]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/dump.xml"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("<mediawiki>\n" + "\n".join([bad[0], good, bad[1]]) + "\n</mediawiki>")
+    assert [(r.page_id, r.title, r.markup) for r in read_wiki_dump(spark, path).collect()] == [(1, "A", "x")]
+    assert sorted(r.xml for r in broken_pages(spark, path).collect()) == sorted(bad)

@@ -7,6 +7,8 @@ JVM with no Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,7 +80,17 @@ def _codepoint_to_string(code: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
 
+def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once a row however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def decode_numeric_entities(text: Column) -> Column:
+    """As :func:`_decode_numeric`, where the text holds any numeric entity."""
+    return worked_out_once(text, lambda t: F.when(t.contains("&#"), _decode_numeric(t)).otherwise(t))
+
+
+def _decode_numeric(text: Column) -> Column:
     """Replace ``&#NNN;`` and ``&#xHH;`` by the characters they name.
 
     The text is cut so that every numeric entity is a piece of its own; those
@@ -101,8 +113,7 @@ def decode_numeric_entities(text: Column) -> Column:
         valid = (code >= 1) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         return F.when(valid, _codepoint_to_string(code)).otherwise(p)
 
-    decoded = F.array_join(F.transform(F.split(text, cut, -1), decode_piece), "")
-    return F.when(text.contains("&#"), decoded).otherwise(text)
+    return F.array_join(F.transform(F.split(text, cut, -1), decode_piece), "")
 
 
 def _decode_named(text: Column, names: list[tuple[str, str]]) -> Column:
@@ -141,7 +152,8 @@ def _passes(text: Column, opening: str, closing: str) -> Column:
 
 def remove_nested(text: Column, opening: str, closing: str, innermost: str) -> Column:
     """Remove bracketed parts, innermost first, in as many passes as the text nests them."""
-    return F.aggregate(_passes(text, opening, closing), text, lambda t, _: F.regexp_replace(t, innermost, ""))
+    return worked_out_once(text, lambda whole: F.aggregate(
+        _passes(whole, opening, closing), whole, lambda t, _: F.regexp_replace(t, innermost, "")))
 
 
 # The inside of a link that holds no other link: text, [...] parts and lone
@@ -161,8 +173,10 @@ def remove_file_links(text: Column) -> Column:
         t = F.regexp_replace(t, rf"(?i)\[\[{_FILE}{_IN_LINK}\]\]", "")
         return F.regexp_replace(t, rf"(?i)\[\[(?!{_FILE})(?:[^\[\]|]*+\|)?([^\[\]]*+)\]\]", "$1")
 
-    nested = F.aggregate(_passes(text, r"\[\[", r"\]\]"), text, one_level)
-    return F.when(text.rlike(rf"(?i)\[\[{_FILE}"), nested).otherwise(text)
+    def every_level(t: Column) -> Column:
+        return F.when(t.rlike(rf"(?i)\[\[{_FILE}"), F.aggregate(_passes(t, r"\[\[", r"\]\]"), t, one_level)).otherwise(t)
+
+    return worked_out_once(text, every_level)
 
 
 def markup_to_text(markup: Column) -> Column:
