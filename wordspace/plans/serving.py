@@ -23,7 +23,7 @@ def publish_batch(spark: SparkSession, exports: DataFrame, store_dir: str) -> Da
     marked = V.with_reason(exports.select("vec_id", "word", "vector", "exported_at"))
     marked = cut_lineage(marked)
     bad = marked.where(F.col("reason").isNotNull()).select("vec_id", "word", "reason")
-    store.VersionedTable(spark, f"{store_dir}/quarantine").upsert(bad, "vec_id", ["reason"])
+    store.VersionedTable(spark, f"{store_dir}/quarantine", buckets=4).upsert(bad, "vec_id", ["reason"])
     valid = V.latest_per_word(marked.where(F.col("reason").isNull()).select(
         "word", "vec_id", "vector", "exported_at"))
     served = store.VersionedTable(spark, f"{store_dir}/served").upsert(valid, "word", ["exported_at", "vec_id"])

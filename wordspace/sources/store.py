@@ -41,7 +41,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 # Buckets of a new table. An upsert rewrites a bucket if it holds one of its keys.
-BUCKETS = 64
+BUCKETS = 32
 # Versions that this process wrote; it deletes no other files.
 _written: set[str] = set()
 
