@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordspace.llm.columns import once
 from wordspace.sources.tables import read_table
 
 #: Where a line is cut into sentences: after a closing mark and before a space, or after
@@ -37,8 +38,8 @@ def repeated_units(documents: DataFrame) -> DataFrame:
     a line with words in only one sentence has just part 0.
     """
     lines = (documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-             .withColumn("sentences", F.transform(F.split("raw", SENTENCE_END), normalised))
-             .withColumn("filled", F.filter("sentences", lambda s: s != "")).where(F.size("filled") > 0))
+             .select("doc_id", "line", once(F.transform(F.split("raw", SENTENCE_END), normalised)).alias("sentences"))
+             .select("*", once(F.filter("sentences", lambda s: s != "")).alias("filled")).where(F.size("filled") > 0))
     whole = F.array(F.array_join("filled", " "))
     units = (lines.select("doc_id", "line", F.posexplode(F.when(F.size("filled") > 1, F.concat(whole, "sentences")).otherwise(whole)).alias("part", "unit"))
              .where("unit != ''")
