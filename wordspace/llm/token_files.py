@@ -20,6 +20,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from wordspace.sources.tables import read_table
 BLOCK = 1 << 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-#: Words, and pieces of words, whose ids a task remembers.
+#: Words, and pieces of words, whose ids a Python worker remembers.
 REMEMBERED = 500_000
 #: Letters of Latin-1, which lower-case and spell alike everywhere.
 LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
@@ -108,6 +109,12 @@ class WordEncoder:
         self.known.update((word, to_bytes(x.ids)) for word, x in zip(others, found, strict=True))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker; Spark gives one worker many tasks, and each goes on with the words known so far."""
+    return WordEncoder(definition)
+
+
 def to_bytes(ids: Iterable[int]) -> bytes:
     """Ids as unsigned 32-bit integers."""
     return array("I", ids).tobytes()
@@ -135,7 +142,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
         shared = spark.sparkContext.broadcast(file.read())
 
     def pack(batches):
-        encoder, compressor = WordEncoder(shared.value), zstandard.ZstdCompressor(level=3)
+        encoder, compressor = word_encoder(shared.value), zstandard.ZstdCompressor(level=3)
         shard, start, block, rest = None, 0, 0, np.zeros(0, np.uint32)
         for batch in batches:
             shard = batch["shard"][0].as_py() if batch.num_rows else shard
