@@ -39,7 +39,7 @@ BLOCK = 1 << 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Words, and pieces of words, whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Letters of Latin-1, which lower-case and spell alike everywhere.
 LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
 #: Words of those letters and printable ASCII; `<` may start a special token.
