@@ -79,6 +79,11 @@ def crawl_text(spark: SparkSession, tables_dir: str, domain: str = DEFAULT_DOMAI
     return crawl.crawl_text(read_table(spark, tables_dir, "crawl_pages"), domain, lang)
 
 
+def crawl_fetch_list(spark: SparkSession, tables_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Archive byte ranges of the English pages of ``domain`` that were never fetched."""
+    return crawl.fetch_list(read_table(spark, tables_dir, "crawl_index"), read_table(spark, tables_dir, "crawl_pages"), domain)
+
+
 def crawl_site_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captures, fetched pages and English text per crawled host."""
     return crawl.site_profile(read_table(spark, tables_dir, "crawl_index"),
