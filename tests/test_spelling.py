@@ -41,6 +41,13 @@ def test_equals_all_pairs(spark, distance):
     assert len(rows) == len(wanted) and set(rows) == wanted
 
 
+def test_small_tables_are_not_broadcast_once_listed(spark):
+    words = spark.createDataFrame([("carriage",), ("marriage",)], "word string")
+    found = close_words(words, words)
+    assert found.count() == 4
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_order_of_suggestions(spark):
     candidates = spark.createDataFrame([("cat", 1), ("cats", 9), ("bat", 3), ("at", 3), ("dog", 50), ("chat", 0)], "word string, n_requests bigint")
     words = spark.createDataFrame([("cqt",), ("zzzzzz",)], "word string")

@@ -39,7 +39,8 @@ def close_words(words: DataFrame, candidates: DataFrame, distance: int = 2) -> D
     An edit inserts, deletes or replaces one character (code point).  Both
     tables have a column ``word``; null words have no partners, repeated ones
     count once.  Candidates of very common beginnings are spread by the length
-    of the word, which differs by ``distance`` at most.
+    of the word, which differs by ``distance`` at most.  A word is listed up to
+    some hundred times, so even a small table must not be broadcast here.
     """
     def listed(df: DataFrame, name: str) -> DataFrame:
         rows = df.where("word is not null").select("word").distinct()
@@ -48,7 +49,7 @@ def close_words(words: DataFrame, candidates: DataFrame, distance: int = 2) -> D
 
     lengths = F.sequence(F.col("word_length") - distance, F.col("word_length") + distance)
     asked = listed(words, "word").withColumn("candidate_length", F.explode(lengths))
-    pairs = asked.join(listed(candidates, "candidate"), ["rest", "candidate_length"]).select("word", "candidate")
+    pairs = asked.hint("merge").join(listed(candidates, "candidate"), ["rest", "candidate_length"]).select("word", "candidate")
     edits = F.levenshtein("word", "candidate", distance)
     return pairs.withColumn("distance", edits).where("distance >= 0").distinct()
 
