@@ -71,3 +71,15 @@ def test_self_search_with_duplicates_matches_brute_force(spark):
         for i, key in enumerate(keys):
             assert [(c_, round(s, 9)) for _, c_, s in sorted(got.get(key, []))] == \
                    [(c_, round(s, 9)) for c_, s in want[i]]
+
+
+def test_vectors_are_not_copied_for_each_block(spark):
+    """What is written grows with the rows, not with the number of block pairs."""
+    rng = np.random.default_rng(3)
+    rows = [(f"w{i:03}", rng.normal(size=20).tolist()) for i in range(200)]
+    points = spark.createDataFrame(rows, "word string, vector array<float>")
+    q = points.select(points.word.alias("_q"), points.vector.alias("_qv"))
+    found = similarity.blocked_scores(q, similarity.word_table(points), 3, rows_per_block=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "sequence(" not in plan and "CartesianProduct" in plan
+    assert {r._q for r in found.collect()} == {word for word, _ in rows}
