@@ -47,6 +47,20 @@ def test_status_and_messages(spark):
     assert [got[e][0] for e in ("-man", "king +", "king--man", "")] == ["malformed"] * 3 + ["empty"]
 
 
+def test_outcomes_need_no_whole_vectors(spark):
+    """Only expressions whose first elements add up to zero are composed whole."""
+    # Made-up vectors: `late` and `later` differ from zero at the end only.
+    vectors = {"early": [1.0] * 6, "late": [0.0] * 5 + [1.0], "later": [0.0] * 5 + [2.0], "void": [0.0] * 6}
+    table = spark.createDataFrame(list(vectors.items()), "word string, vector array<float>")
+    exprs = ["early", "late", "later - late", "late - late", "early - early", "void", "zzz - late", "+", "", None]
+    df = spark.createDataFrame([(e,) for e in exprs], "expr string")
+    found = query_log.expression_outcomes(df, table)
+    expected, _ = query_log.expression_status(df, table)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(found.columns).collect()))
+    assert {r.expr for r in found.where("status = 'zero_vector'").collect()} == {"late - late", "early - early", "void"}
+    assert "slice(vector" in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_top_five(spark):
     df = spark.createDataFrame([("King - man + woman",), ("man",), ("man + man",)], "expr string")
     s = served(spark)

@@ -21,6 +21,9 @@ from wordspace.operators.vectors import nonzero
 # apostrophes.
 WORD_RUN = "[\\p{L}\\p{N}_']+"
 
+# Elements of a composed vector that are tested before the whole one.
+TESTED_ELEMENTS = 4
+
 
 def _first_words(expr: Column, separator: str) -> Column:
     pieces = F.split(expr, separator, -1)
@@ -179,6 +182,20 @@ def expression_status(exprs: DataFrame, served: DataFrame,
     return (status if keep_vectors else status.drop("qvec", "words")), ok
 
 
+def expression_outcomes(exprs: DataFrame, served: DataFrame) -> DataFrame:
+    """``expr, status, message, n_terms, missing_word`` of :func:`expression_status`, without composing every vector.
+
+    A composed vector is zero only if its first elements are, so terms carry
+    just these; only expressions for which they add up to zero are composed.
+    """
+    first = served.select("word", F.slice("vector", 1, TESTED_ELEMENTS).alias("vector"))
+    found, _ = expression_status(exprs, first)
+    found = found.persist()
+    open_ones = found.where(F.col("status") == "zero_vector").select("expr")
+    composed, _ = expression_status(open_ones, served)
+    return found.where(F.col("status") != "zero_vector").unionByName(composed)
+
+
 def nearest_words(composed: DataFrame, served: DataFrame, n: int = 5,
                   exclude: str = "single") -> DataFrame:
     """Top ``n`` served words by cosine for every composed expression.

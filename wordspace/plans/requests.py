@@ -157,7 +157,7 @@ def answer_query_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def query_oov_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown words users ask for most, with request and session counts."""
     requests, served = _inputs(spark, tables_dir)
-    status, _ = query_log.expression_status(_log(spark, tables_dir), served)
+    status = query_log.expression_outcomes(_log(spark, tables_dir), served)
     oov = status.where(F.col("status") == "oov").select("expr", F.col("missing_word").alias("word"))
     rows = _by_expr(spark, tables_dir, requests.select("query_id", "expr", "session_id", "asked_at"), oov)
     return rows.groupBy("word").agg(
