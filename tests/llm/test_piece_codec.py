@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from wordspace.llm.piece_codec import MODEL_FILE, decode_documents, encode_documents
+from wordspace.llm.piece_codec import MODEL_FILE, TEXTS, PieceModel, decode_documents, encode_batch, encode_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -37,3 +38,14 @@ def test_odd_rows(table):
     found = encode_documents(table(rows, "doc_id long, text string, ids int"), FILE, 20).collect()
     assert sorted((r.doc_id or 0, len(r.ids) > 0) for r in found) == [(0, True), (1, False), (2, False), (2, False), (3, True)]
     assert encode_documents(table([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_large_batches_are_encoded_in_parts():
+    """The ids of a whole batch never lie in memory as lists."""
+    with open(FILE, "rb") as file:
+        model = PieceModel(file.read())
+    rows = [f"text {i}" for i in range(2 * TEXTS + 5)]
+    parts = list(encode_batch(model, pa.record_batch([pa.array(range(len(rows))), pa.array(rows)], ["doc_id", "text"])))
+    assert [part.num_rows for part in parts] == [TEXTS, TEXTS, 5]
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(len(rows)))
+    assert [ids for part in parts for ids in part["ids"].to_pylist()] == model.library.encode(rows)

@@ -33,6 +33,8 @@ from wordspace.sources.tables import read_table
 
 #: Characters of a text that are encoded in one go; longer texts are cut.
 CHUNK = 1 << 15
+#: Texts that are given to the library together.
+TEXTS = 256
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 START = (0, "")
@@ -181,6 +183,16 @@ def backtrace(model: PieceModel, chunk: dict, first: tuple, last: tuple) -> list
     return model.to_ids(pieces[::-1])
 
 
+def encode_batch(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Ids of the texts of a batch, for a few texts at once: the library's lists take ten times the room of the ids."""
+    for low in range(0, batch.num_rows, TEXTS):
+        part = batch.slice(low, TEXTS)
+        ids = [np.array(x, np.int32) for x in model.library.encode(part["text"].to_pylist(), num_threads=1)]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        yield pa.RecordBatch.from_arrays([part["doc_id"], values], ["doc_id", "ids"])
+
+
 def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     """The ids of every text, as the SentencePiece library gives them.
 
@@ -199,10 +211,7 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
     def whole(batches):
         model = PieceModel(shared.value)
         for batch in batches:
-            ids = [np.array(x, np.int32) for x in model.library.encode(batch["text"].to_pylist(), num_threads=1)]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], values], ["doc_id", "ids"])
+            yield from encode_batch(model, batch)
 
     def cut(batches):
         model = PieceModel(shared.value)
