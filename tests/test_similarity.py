@@ -83,3 +83,18 @@ def test_vectors_are_not_copied_for_each_block(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "sequence(" not in plan and "CartesianProduct" in plan
     assert {r._q for r in found.collect()} == {word for word, _ in rows}
+
+
+def test_few_candidate_blocks_return_lists():
+    """A query gets a list from each block of candidates, so a large vocabulary makes few blocks."""
+    assert similarity._block_counts(2_000_000, 240_000, similarity.ROWS_PER_BLOCK, 12, 5)[1] == 2
+    assert similarity._block_counts(300, 100_000, similarity.ROWS_PER_BLOCK, 1, None)[1] == 7
+    # Vectors of very different lengths, with groups of columns and a rest.
+    rng = np.random.default_rng(5)
+    cv = (rng.normal(size=(2500, 6)) * 10.0 ** rng.integers(-3, 4, size=(2500, 1))).astype(np.float32)
+    qv, keys = cv[:150].astype(np.float64), list(range(2500))
+    for metric in (similarity.COSINE, similarity.DIST2):
+        found = [np.concatenate(column) for column in zip(*similarity._best_pairs(qv, None, cv, keys, 5, metric))]
+        every = [np.concatenate(column) for column in zip(*similarity._best_pairs(qv, None, cv, keys, None, metric))]
+        order = np.lexsort((every[1], -every[2] if metric == similarity.COSINE else every[2], every[0])).reshape(150, -1)[:, :5].ravel()
+        assert all((a == b[order]).all() for a, b in zip(found, every))
