@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from wordspace.operators import query_log
 from wordspace.operators.crawl import captures
 from wordspace.sources.store import VersionedTable
 from wordspace.sources.tables import read_table
-from wordspace.streaming import counts, crawl, upserts
+from wordspace.streaming import answers, counts, crawl, upserts
 
 
 def feed(spark, parts, schema, start):
@@ -97,3 +99,33 @@ def test_crawl_dedup_and_word_counts(spark, sf):
     from wordspace.operators.crawl import crawl_text
     want = {r.word: r.n for r in word_counts(tokenized(crawl_text(pages, "example.org"), ["capture_id"])).collect()}
     assert got == want
+
+
+def test_answers_may_take_longer_than_a_broadcast(spark, monkeypatch):
+    search = query_log.nearest_words
+
+    def slow_search(*args):
+        def wait(batches):
+            for batch in batches:
+                time.sleep(6)
+                yield batch
+
+        best = search(*args)
+        return best.mapInPandas(wait, best.schema)
+
+    monkeypatch.setattr(query_log, "nearest_words", slow_search)
+    served = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("c", [0.0, 1.0])], "word string, vector array<double>")
+    # Made-up requests; one is so common that its answer is broadcast.
+    rows = [(i, "a" if i < 40 else "c + b" if i < 42 else "d", t(i)) for i in range(43)]
+    log = spark.createDataFrame(rows, "query_id long, expr string, logged_at timestamp")
+    before = spark.conf.get("spark.sql.broadcastTimeout")
+    spark.conf.set("spark.sql.broadcastTimeout", "4")
+    try:
+        sink = feed(spark, [log], log.schema, lambda s, out, ck: answers.start_answer_stream(s, served, out, ck))
+    finally:
+        spark.conf.set("spark.sql.broadcastTimeout", before)
+    got = {}
+    for r in spark.read.parquet(sink).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.status, r.word))
+    assert got == {i: [("ok", "b"), ("ok", "c")] if i < 40 else [("ok", "b"), ("ok", "c"), ("ok", "a")] if i < 42 else [("oov", None)]
+                   for i in range(43)}
