@@ -31,3 +31,18 @@ def test_ties_and_equal_texts(spark):
     vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("zero", [0.0, 0.0])], "word string, vector array<double>")
     found = [tuple(r) for r in related_articles(corpus, vectors, 2).where("page_id = 10").orderBy("rank").collect()]
     assert found == [(10, 1, -3, 1.0), (10, 2, 2, 1.0)]
+
+
+def test_long_articles_are_spread_over_more_blocks(spark, monkeypatch):
+    plain = article_vectors._means
+
+    def small(counts, vectors):
+        assert len(counts) < 400, "a block holds a third of all word counts"
+        return plain(counts, vectors)
+
+    monkeypatch.setattr(article_vectors, "_means", small)
+    monkeypatch.setattr(article_vectors, "COUNTS_PER_BLOCK", 60, raising=False)
+    words = [f"w{i}" for i in range(30)]
+    corpus = spark.createDataFrame([(n, words) for n in range(40)], "page_id long, tokens array<string>")
+    vectors = spark.createDataFrame([(w, [1.0, float(i)]) for i, w in enumerate(words)], "word string, vector array<double>")
+    assert {tuple(r.vector) for r in mean_vectors(corpus, vectors).collect()} == {(1.0, 14.5)}

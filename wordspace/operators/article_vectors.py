@@ -16,6 +16,8 @@ from wordspace.operators import similarity
 from wordspace.operators.vectors import nonzero
 
 ARTICLES_PER_BLOCK = 8192
+# A block also holds about this many word counts, as they and their words' vectors are in memory together.
+COUNTS_PER_BLOCK = 1 << 19
 # Counts multiplied at once: each takes a vector of memory.
 COUNTS_AT_ONCE = 65536
 
@@ -43,9 +45,10 @@ def mean_vectors(corpus: DataFrame, vectors: DataFrame) -> DataFrame:
     ``corpus`` holds ``page_id, tokens``, ``vectors`` ``word, vector``.
     Tokens without a vector are skipped; articles without any other have no row.
     """
-    blocks = corpus.count() // ARTICLES_PER_BLOCK + 1
-    counts = (corpus.select("page_id", F.explode("tokens").alias("word")).groupBy("page_id", "word").agg(F.count("*").alias("n"))
-              .withColumn("block", F.pmod(F.xxhash64("page_id"), F.lit(blocks)).cast("int")))
+    counts = corpus.select("page_id", F.explode("tokens").alias("word")).groupBy("page_id", "word").agg(F.count("*").alias("n")).persist()
+    n_counts, n_articles = counts.agg(F.count("*"), F.countDistinct("page_id")).first()
+    blocks = max(n_counts // COUNTS_PER_BLOCK, n_articles // ARTICLES_PER_BLOCK) + 1
+    counts = counts.withColumn("block", F.pmod(F.xxhash64("page_id"), F.lit(blocks)).cast("int"))
     used = counts.select(F.col("block").alias("of"), F.col("word").alias("term")).distinct().join(
         vectors.select(F.col("word").alias("term"), "vector"), "term")
     return counts.groupBy("block").cogroup(used.groupBy("of")).applyInPandas(_means, "page_id long, vector array<double>")
