@@ -47,6 +47,15 @@ def test_empty_table_and_repeated_rows(spark, table):
     assert sorted(r.start for r in read_token_files(spark, folder).collect()) == [0, 3, 6]
 
 
+def test_blocks_are_unpacked_once(spark, table):
+    """Reading takes one pass through Python, which also gives the checksums."""
+    folder = new_work_dir(spark, "tokens")
+    write_token_files(table([(1, "a b"), (2, None)], "doc_id long, text string"), folder, FILE)
+    found = read_token_files(spark, folder)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in found.collect())
+
+
 def test_table(spark, sf):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf}/documents.parquet").collect()]
     found = sorted(map(tuple, stored_documents(spark, sf).collect()))

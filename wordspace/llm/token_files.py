@@ -21,10 +21,10 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,12 +38,12 @@ from wordspace.sources.tables import read_table
 BLOCK = 1 << 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-#: Words, and pieces of words, whose ids a Python worker remembers.
+#: Pieces of plain texts, and other words, whose ids a Python worker remembers.
 REMEMBERED = 250_000
 #: Letters of Latin-1, which lower-case and spell alike everywhere.
 LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
-#: Words of those letters and printable ASCII; `<` may start a special token.
-PLAIN_WORD = re.compile(f"[!-;=-~{LETTERS}]+")
+#: Text of those letters and ASCII; `<` may start a special token.
+PLAIN = re.compile(f"[ \\t\\n!-;=-~{LETTERS}]*")
 
 
 def to_planes(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
@@ -69,44 +69,49 @@ class PieceIds(dict):
         self.spelling = str.maketrans({letter: spell(letter)[0][0] for letter in LETTERS})
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = to_bytes(token.id for token in self.merge(piece.translate(self.spelling)))
+        self[piece] = ids = to_bytes([token.id for token in self.merge(piece.translate(self.spelling))])
         return ids
 
 
 class WordEncoder:
-    """Ids of whole texts from the tokenizers library, which sees each distinct word once.
+    """Ids of whole texts, as the tokenizers library gives them.
 
     The tokenizer drops spaces and never joins what they separate, so a
     text's ids are those of its parts between spaces and line feeds. Where it
-    cuts lower-cased words by a pattern before merging bytes, plain words are
-    cut here, and each distinct piece is merged once.
+    cuts lower-cased texts by a pattern before merging bytes, plain stretches
+    are cut here, and each distinct piece is merged once. Other words go to
+    the library, each distinct one once.
     """
 
     def __init__(self, definition: str) -> None:
         self.library = Tokenizer.from_str(definition)
         self.cut = piece_pattern(definition)
         self.pieces = PieceIds(self.library)
-        self.known: dict[str, bytes] = {}
+        self.others: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        for remembered in (self.known, self.pieces):
+        for remembered in (self.others, self.pieces):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
-        self._learn(set().union(*parts).difference(self.known))
+        stretches = [self._stretches(t or "") for t in texts]
+        new = list({w for held in stretches for plain, words in held if not plain for w in words}.difference(self.others))
+        found = self.library.encode_batch_fast(new, add_special_tokens=False)
+        self.others.update((word, to_bytes(x.ids)) for word, x in zip(new, found, strict=True))
         end = to_bytes([end_id])
-        for words in parts:
-            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), np.uint32)
+        for held in stretches:
+            ids: list[bytes] = []
+            for plain, words in held:
+                ids += map(self.pieces.__getitem__, self.cut.findall(" ".join(words).lower())) if plain else map(self.others.__getitem__, words)
+            yield np.frombuffer(b"".join([*ids, end]), np.uint32)
 
-    def _learn(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            if self.cut and PLAIN_WORD.fullmatch(word):
-                self.known[word] = b"".join(map(self.pieces.__getitem__, self.cut.findall(word.lower())))
-            else:
-                others.append(word)
-        found = self.library.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update((word, to_bytes(x.ids)) for word, x in zip(others, found, strict=True))
+    def _stretches(self, text: str) -> list[tuple[bool, list[str]]]:
+        """The text as stretches of words that are all plain or all not; a plain text stays whole."""
+        if self._is_plain(text):
+            return [(True, [text])]
+        return [(plain, list(words)) for plain, words in groupby(text.replace("\n", " ").split(" "), self._is_plain)]
+
+    def _is_plain(self, text: str) -> bool:
+        return self.cut is not None and PLAIN.fullmatch(text) is not None
 
 
 @lru_cache(maxsize=1)
@@ -120,13 +125,17 @@ def to_bytes(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def piece_pattern(definition: str) -> regex.Pattern | None:
-    """The pattern that cuts lower-cased text into pieces, or None for a tokenizer that works otherwise."""
+def piece_pattern(definition: str) -> re.Pattern | None:
+    """The pattern that cuts plain lower-cased text into pieces, or None for a tokenizer that works otherwise."""
     parts = json.loads(definition)
     normal, cuts = ((parts[key] or {}).get(steps, []) for key, steps in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
     as_known = ([step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"] and [step["type"] for step in cuts] == ["Split", "ByteLevel"]
                 and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"])
-    return regex.compile(cuts[0]["pattern"]["Regex"]) if as_known else None
+    if not as_known:
+        return None
+    # Plain text has few letters and digits, so they can be named.
+    pattern = cuts[0]["pattern"]["Regex"].replace(r"\p{L}", "a-z" + LETTERS.lower()).replace(r"\p{N}", "0-9")
+    return None if r"\p" in pattern else re.compile(pattern)
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -172,37 +181,51 @@ def _rows(shard: int, **columns) -> pa.RecordBatch:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a token store: doc_id, start (ids of all documents before it), n_tokens and ids.
+    """Every document of a token store: doc_id, start (ids of all documents before it), n_tokens, ids and ids_crc32.
 
-    Each block is unpacked once and dealt to the documents that lie in it.
+    The last is the checksum of the ids as little-endian unsigned 32-bit
+    integers. A shard's blocks and documents pass through a task in their
+    order, so each block is unpacked once and dealt out at once.
     """
     store = spark.read.schema("shard int, doc_id long, start long, block int, size long, planes array<binary>, kind string").parquet(folder)
-    index = store.where("kind = 'index'").select("shard", "doc_id", F.col("start").alias("at"), F.col("size").alias("n_tokens"))
     before = F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))  # a row for each shard
-    shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("total")).select("shard", F.coalesce(before, F.lit(0)).alias("offset"))
-    touched = F.sequence(F.floor(F.col("at") / BLOCK), F.floor((F.col("at") + F.col("n_tokens") - 1) / BLOCK))
-    lying = index.select("*", F.explode(touched.cast("array<int>")).alias("block"))
-    documents = lying.groupBy("shard", "block").agg(F.array_sort(F.collect_list(F.struct("at", "n_tokens", "doc_id"))).alias("documents"))
+    shards = (store.where("kind = 'index'").groupBy("shard").agg(F.sum("size").alias("total"))
+              .select("shard", F.coalesce(before, F.lit(0)).alias("offset")))
+
+    def deal(documents, blocks):
+        """Rows for the documents whose ids are all there; the other documents, and the ids left."""
+        ends = np.cumsum([0, *(d[3] for d in documents)])
+        ids = np.concatenate(blocks).astype("<u4", copy=False)
+        count = int(np.searchsorted(ends, len(ids), "right")) - 1
+        shard, doc_id, at, size = zip(*documents[:count], strict=True)
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:count], ends[1:], strict=False)]
+        lists = pa.ListArray.from_arrays(pa.array(ends[:count + 1], pa.int32()), pa.array(ids[:ends[count]].astype(np.int32)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shard, pa.int32()), pa.array(doc_id, pa.int64()), pa.array(at, pa.int64()), pa.array(size, pa.int64()), lists, pa.array(sums, pa.int64())],
+            ["shard", "doc_id", "at", "n_tokens", "ids", "ids_crc32"]), documents[count:], [ids[ends[count]:]]
 
     def unpack(batches):
         decompressor = zstandard.ZstdDecompressor()
+        documents, blocks, held = [], [], 0  # in order, not dealt out yet; a block comes before the documents that start in it
         for batch in batches:
-            for shard, block, size, planes, held in zip(*(batch[c].to_pylist() for c in ("shard", "block", "size", "planes", "documents")), strict=True):
-                ids, first = from_planes(planes, size, decompressor).astype(np.int32), block * BLOCK
-                bounds = [(max(d["at"], first) - first, min(d["at"] + d["n_tokens"], first + size) - first) for d in held]
-                offsets = np.array([bounds[0][0], *(b for _, b in bounds)], np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard] * len(held), pa.int32()), pa.array([block] * len(held), pa.int32()), pa.array([d["at"] for d in held], pa.int64()),
-                     pa.array([d["n_tokens"] for d in held], pa.int64()), pa.array([d["doc_id"] for d in held], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], ["shard", "block", "at", "n_tokens", "doc_id", "ids"])
-
-    pieces = (store.where("kind = 'blocks'").select("shard", "block", "size", "planes").join(documents, ["shard", "block"])
-              .mapInArrow(unpack, "shard int, block int, at long, n_tokens long, doc_id long, ids array<int>"))
-    whole = F.floor(F.col("at") / BLOCK) == F.floor((F.col("at") + F.col("n_tokens") - 1) / BLOCK)
-    parts = F.array_sort(F.collect_list(F.struct("block", "ids")))
-    joined = (pieces.where(~whole).groupBy("shard", "at", "n_tokens", "doc_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids")))
-    found = pieces.where(whole).select("shard", "at", "n_tokens", "doc_id", "ids").union(joined)
-    return found.join(F.broadcast(shards), "shard").select("doc_id", (F.col("at") + F.col("offset")).alias("start"), "n_tokens", "ids")
+            planes = batch["planes"]
+            for i, row in enumerate(zip(*(batch[c].to_pylist() for c in ("shard", "doc_id", "at", "size")), strict=True)):
+                if not planes[i].is_valid:
+                    documents.append(row)
+                    continue
+                if documents and documents[0][3] <= held:
+                    rows, documents, blocks = deal(documents, blocks)
+                    held = len(blocks[0])
+                    yield rows
+                blocks.append(from_planes(planes[i].as_py(), row[3], decompressor))
+                held += row[3]
+        if documents:
+            yield deal(documents, blocks)[0]
+
+    place = F.coalesce("start", F.col("block").cast("long") * BLOCK).alias("at")
+    found = (store.select("shard", "doc_id", place, "size", "planes").repartition("shard").sortWithinPartitions("shard", "at", F.col("planes").isNull())
+             .mapInArrow(unpack, "shard int, doc_id long, at long, n_tokens long, ids array<int>, ids_crc32 long"))
+    return found.join(F.broadcast(shards), "shard").select("doc_id", (F.col("at") + F.col("offset")).alias("start"), "n_tokens", "ids", "ids_crc32")
 
 
 def stored_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -215,11 +238,4 @@ def stored_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     """
     folder = new_work_dir(spark, "tokens")
     write_token_files(read_table(spark, tables_dir, "documents"), folder, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-    def check(batches):
-        for batch in batches:
-            ids = batch["ids"]
-            sums = [zlib.crc32(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_files(spark, folder).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
