@@ -74,3 +74,21 @@ def test_merge_gives_order_and_common_prefixes():
 
 def test_empty_table(table):
     assert without_repeated_strings(table([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, table, monkeypatch):
+    """Every join of the texts reads the same shuffle, with and without common strings."""
+    monkeypatch.setattr(suffix_dedup, "MOST_ALIKE", 3)
+    monkeypatch.setattr(suffix_dedup, "cut_lineage", lambda df: df.localCheckpoint())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rng = random.Random(5)
+        passages = ["".join(rng.choices("abcd", k=60)) for _ in range(2)]
+        rows = [(i, passages[i > 5] + "".join(rng.choices("abcd", k=30))) for i in range(8)]
+        found = without_repeated_strings(table(rows, "doc_id long, text string"), 40)
+        assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in found.collect()) == expected(rows, 40)
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len([line for line in plan.splitlines() if "xxhash64(" in line]) == 1
