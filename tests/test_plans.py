@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordspace.plans import corpora, requests, serving
 
@@ -51,3 +52,14 @@ def test_results_ignore_partitioning(spark, sf):
     a = sorted(corpus.vocabulary(corpus.tokenized(docs, ["doc_id"])).collect())
     b = sorted(corpus.vocabulary(corpus.tokenized(docs.repartition(7, F.col("text")), ["doc_id"])).collect())
     assert a == b
+
+
+def test_looked_up_vectors_are_spread_over_tasks(spark, sf):
+    """Terms are small but their vectors aren't, so the size of the terms must not set the number of tasks."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        found = requests.lookup_vectors(spark, sf).select(F.spark_partition_id().alias("task"))
+        assert found.distinct().count() >= 12
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
